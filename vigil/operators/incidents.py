@@ -61,13 +61,25 @@ def decode_checks(messages: DataFrame) -> DataFrame:
             F.col("_c.check_type").alias("check_type"),
             F.col("_c.status").alias("status"),
             iso_instant(F.col("_c.timestamp")).alias("check_time"),
-            F.col("_c.details").alias("details_json"),
+            details_text(F.col("msg_value"), F.col("_c.details")).alias("details_json"),
             F.col("_c.threshold").alias("threshold"),
             F.col("_c.actual_value").alias("actual_value"),
         )
     )
 
 
+def details_text(msg_value: Column, parsed: Column) -> Column:
+    """The ``details`` object as sent.
+
+    Re-serialising the parsed object would turn the non-finite numbers
+    checks carry (``Infinity``, ``NaN``) into strings, so a flat object is
+    taken from the message text as it is; nested objects fall back to the
+    parsed text.
+    """
+    raw = F.regexp_extract(msg_value, r'"details"\s*:\s*(\{[^{}]*\})', 1)
+    return F.when(parsed.isNotNull(), F.coalesce(F.nullif(raw, F.lit("")), parsed))
+
+
 def rank_in_key(df: DataFrame, keys: list[str], order: Column, bucket: Column) -> DataFrame:
     """Add ``rank`` (1, 2, ...) within ``keys`` by ``order``, splitting hot keys.
 

@@ -122,6 +122,18 @@ def validate_events(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
+def validated_messages(messages: DataFrame) -> DataFrame:
+    """Parse and validate each message once, materialised with ``checkpoint()``.
+
+    Ingestion reads the parsed messages from several branches (key layer,
+    id layer, dead letters). Without a cut, the optimizer pushes filters on
+    ``valid`` through the parsing projection and re-parses the JSON in every
+    branch; the checkpoint makes the parse a single pass and keeps lineage
+    short when a task is retried.
+    """
+    return validate_events(parse_events(messages)).checkpoint()
+
+
 def normalize_events(valid: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Project valid messages to the stored event shape.
 
@@ -197,7 +209,7 @@ def mark_outcomes(
     """
     if stored_keys is None:
         stored_keys = event_log.select(F.col("message_key").alias("msg_key"))
-    validated = validate_events(parse_events(messages))
+    validated = validated_messages(messages)
     marked = mark_dropped_keys(validated, stored_keys)
     marked = normalize_events(marked, ingested_at).withColumn("_ord", arrival_order())
 

@@ -239,10 +239,13 @@ CHECK_COLUMNS = [
 ]
 
 
+def numbers_json(details: Column) -> Column:
+    """A struct of numbers as JSON, non-finite values written as bare numbers."""
+    return F.regexp_replace(F.to_json(details), r'"(-?Infinity|NaN)"', "$1")
+
+
 def _as_checks(df: DataFrame, check_type: str, details: Column, discriminator: Column) -> DataFrame:
-    out = df.withColumns(
-        {"check_type": F.lit(check_type), "details_json": F.to_json(details)}
-    )
+    out = df.withColumns({"check_type": F.lit(check_type), "details_json": details})
     return out.withColumn(
         "check_id",
         stable_id(F.col("check_type"), F.col("table_name"), F.col("checked_at"), discriminator),
@@ -259,20 +262,20 @@ def quality_alerts(
     row_counts = _as_checks(
         anomalies.withColumn("checked_at", F.col("observed_at")),
         "ROW_COUNT_ANOMALY",
-        F.struct("baseline_count", "current_count", "change_percent"),
+        numbers_json(F.struct("baseline_count", "current_count", "change_percent")),
         F.col("current_count"),
     )
     at = F.lit(as_of).cast("timestamp")
     null_checks = _as_checks(
         rates.withColumns({"table_name": F.lit(RAW_EVENTS_TABLE), "checked_at": at}),
         "NULL_RATE",
-        F.struct("column_name", "null_rate_percent"),
+        F.to_json(F.struct("column_name", "null_rate_percent")),
         F.col("column_name"),
     )
     drift_checks = _as_checks(
         drift.withColumns({"table_name": F.lit(RAW_EVENTS_TABLE), "checked_at": at}),
         "SCHEMA_DRIFT",
-        F.struct("unexpected_schema_version", "occurrence_count"),
+        F.to_json(F.struct("unexpected_schema_version", "occurrence_count"), {"ignoreNullFields": "false"}),
         F.coalesce(F.col("unexpected_schema_version"), F.lit("\u0000null")),
     )
     return (
@@ -283,20 +286,32 @@ def quality_alerts(
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Alerts as check messages: key ``check_id``, value the check as JSON."""
-    value = F.to_json(
+    """Alerts as check messages: key ``check_id``, value the check as JSON.
+
+    ``details`` is spliced in as the object text itself, so non-finite
+    numbers stay numbers (``Infinity``), which check decoding accepts.
+    """
+    head = F.to_json(
         F.struct(
             "check_id",
             "table_name",
             "check_type",
             "status",
             utc_iso(F.col("checked_at")).alias("timestamp"),
-            F.parse_json(F.col("details_json")).alias("details"),
             "threshold",
             "actual_value",
-        )
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    value = F.concat(
+        F.expr("substring(_head, 1, length(_head) - 1)"),
+        F.lit(',"details":'),
+        F.coalesce(F.col("details_json"), F.lit("null")),
+        F.lit("}"),
+    )
+    return alerts.withColumn("_head", head).select(
+        F.col("check_id").alias("msg_key"), value.alias("msg_value")
     )
-    return alerts.select(F.col("check_id").alias("msg_key"), value.alias("msg_value"))
 
 
 def row_count_trend_anomalies(

@@ -66,7 +66,7 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = ingest.validate_events(ingest.parse_events(_t(spark, data_dir, "event_messages")))
+    v = ingest.validated_messages(_t(spark, data_dir, "event_messages"))
     n = ingest.normalize_events(v.filter("valid"))
     return n.select("topic_partition", "msg_offset", *EVENT_COLUMNS)
 
@@ -74,7 +74,7 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = _t(spark, data_dir, "event_messages")
     event_log = _t(spark, data_dir, "event_log")
-    v = ingest.validate_events(ingest.parse_events(messages))
+    v = ingest.validated_messages(messages)
     marked = ingest.mark_dropped_keys(v, event_log.select(F.col("message_key").alias("msg_key")))
     return marked.filter(~F.col("dropped")).select("topic_partition", "msg_offset", "msg_key", "valid")
 
@@ -82,7 +82,7 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_if_absent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after inserting new ids, written as a new snapshot."""
     event_log = _t(spark, data_dir, "event_log")
-    v = ingest.validate_events(ingest.parse_events(_t(spark, data_dir, "event_messages")))
+    v = ingest.validated_messages(_t(spark, data_dir, "event_messages"))
     candidates = ingest.normalize_events(v.filter("valid")).withColumn("_ord", arrival_order())
     table = ingest.insert_if_absent(event_log, candidates.select(*EVENT_COLUMNS, "_ord"), "event_id", F.col("_ord"))
     target = session.new_folder(spark, "event_table")
