@@ -20,15 +20,16 @@ being collected into one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.common import arrival_order, iso_instant, json_object_text
+from vigil.functions.common import arrival_order, iso_instant
 from vigil.functions.constants import DEFAULT_SCHEMA_VERSION, EVENT_TYPES
-from vigil.sources.tables import EVENT_COLUMNS
+from vigil.sources.tables import EVENT_COLUMNS, spread
 
 MISSING_FIELDS = "Missing required fields"
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 # Latest instant a timestamp may name, as epoch seconds (year 9999).
 _MAX_EPOCH_SECONDS = 253402300799
 
@@ -46,45 +47,49 @@ def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
-def _present(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def parse_events(messages: DataFrame) -> DataFrame:
     """Parse each message envelope and flag what makes it unreadable.
 
     Adds ``parsed`` (boolean), ``parse_error`` (null when parsed) and the six
     envelope fields, which are null when the message does not parse. Field
-    names are case-sensitive and unknown fields are ignored.
+    names are case-sensitive and unknown fields are ignored. The JSON type of
+    a field is read from the first character of its JSON text (``"`` string,
+    ``{`` object, digit or ``-`` number).
     """
     doc = F.try_parse_json(F.col("msg_value"))
     df = messages.withColumn("_doc", doc)
     d = F.col("_doc")
-    et, ts, props = _field(d, "event_type"), _field(d, "timestamp"), _field(d, "properties")
-    df = df.withColumns({"_et": et, "_ts": ts, "_props": props})
-
-    et_v, ts_v, pr_v = F.col("_et"), F.col("_ts"), F.col("_props")
-    et_text = F.try_variant_get(et_v, "$", "string")
-    et_ok = ~_present(et_v) | (
-        (F.schema_of_variant(et_v) == "STRING") & et_text.isin(*EVENT_TYPES)
+    df = df.withColumns(
+        {
+            "_et": F.to_json(_field(d, "event_type")),
+            "_ts": _field(d, "timestamp"),
+            "_pj": F.to_json(_field(d, "properties")),
+        }
     )
+    df = df.withColumn("_tj", F.to_json(F.col("_ts")))
+    et_j, ts_j, pr_j = F.col("_et"), F.col("_tj"), F.col("_pj")
+
+    def present(text: Column) -> Column:
+        return text.isNotNull() & (text != "null")
+
+    et_text = F.try_variant_get(d, "$.event_type", "string")
+    et_ok = ~present(et_j) | (et_j.startswith('"') & et_text.isin(*EVENT_TYPES))
 
-    ts_kind = F.schema_of_variant(ts_v)
-    ts_seconds = F.try_variant_get(ts_v, "$", "decimal(38,9)")
+    ts_seconds = F.try_variant_get(F.col("_ts"), "$", "decimal(38,9)")
     ts_from_number = F.when(
         F.abs(ts_seconds) <= F.lit(_MAX_EPOCH_SECONDS),
         F.timestamp_micros((ts_seconds * F.lit(1000000)).cast("decimal(38,0)").cast("long")),
     )
-    ts_from_text = iso_instant(F.try_variant_get(ts_v, "$", "string"))
+    ts_from_text = iso_instant(F.try_variant_get(F.col("_ts"), "$", "string"))
     ts_value = (
-        F.when(ts_kind.rlike(_NUMERIC_VARIANT), ts_from_number)
-        .when(ts_kind == "STRING", ts_from_text)
+        F.when(ts_j.rlike("^[-0-9]"), ts_from_number)
+        .when(ts_j.startswith('"'), ts_from_text)
     )
-    df = df.withColumn("_tsval", F.when(_present(ts_v), ts_value))
-    ts_ok = ~_present(ts_v) | F.col("_tsval").isNotNull()
+    df = df.withColumn("_tsval", F.when(present(ts_j), ts_value))
+    ts_ok = ~present(ts_j) | F.col("_tsval").isNotNull()
 
-    props_ok = ~_present(pr_v) | F.schema_of_variant(pr_v).startswith("OBJECT")
-    is_object = json_object_text(F.col("msg_value"))
+    props_ok = ~present(pr_j) | pr_j.startswith("{")
+    is_object = d.isNotNull() & F.col("msg_value").rlike(r"^[ \t\r\n]*\{")
 
     error = (
         F.when(F.col("msg_value").isNull(), F.lit("Empty message"))
@@ -102,10 +107,10 @@ def parse_events(messages: DataFrame) -> DataFrame:
             "event_time": F.when(ok, F.col("_tsval")),
             "user_id": F.when(ok, F.try_variant_get(d, "$.user_id", "string")),
             "schema_version": F.when(ok, F.try_variant_get(d, "$.schema_version", "string")),
-            "properties_json": F.when(ok & _present(pr_v), F.to_json(pr_v)),
+            "properties_json": F.when(ok & present(pr_j), pr_j),
         }
     )
-    return df.drop("_doc", "_et", "_ts", "_props", "_tsval")
+    return df.drop("_doc", "_et", "_ts", "_pj", "_tj", "_tsval")
 
 
 def validate_events(parsed: DataFrame) -> DataFrame:
@@ -122,16 +127,23 @@ def validate_events(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def validated_messages(messages: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint()
+
+
+def validated_messages(
+    messages: DataFrame, materialize: Callable[[DataFrame], DataFrame] = checkpointed
+) -> DataFrame:
     """Parse and validate each message once, materialised with ``checkpoint()``.
 
     Ingestion reads the parsed messages from several branches (key layer,
     id layer, dead letters). Without a cut, the optimizer pushes filters on
     ``valid`` through the parsing projection and re-parses the JSON in every
     branch; the checkpoint makes the parse a single pass and keeps lineage
-    short when a task is retried.
+    short when a task is retried. ``materialize`` may instead write the
+    parsed messages as a table and read it back.
     """
-    return validate_events(parse_events(messages)).checkpoint()
+    return materialize(validate_events(parse_events(spread(messages))))
 
 
 def normalize_events(valid: DataFrame, ingested_at: Column | None = None) -> DataFrame:
@@ -200,6 +212,7 @@ def mark_outcomes(
     event_log: DataFrame,
     stored_keys: DataFrame | None = None,
     ingested_at: Column | None = None,
+    materialize: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Decide every message's outcome against the stored event table.
 
@@ -209,9 +222,10 @@ def mark_outcomes(
     """
     if stored_keys is None:
         stored_keys = event_log.select(F.col("message_key").alias("msg_key"))
-    validated = validated_messages(messages)
+    validated = validated_messages(messages, materialize)
     marked = mark_dropped_keys(validated, stored_keys)
-    marked = normalize_events(marked, ingested_at).withColumn("_ord", arrival_order())
+    # the key decision feeds three branches below; materialise it once
+    marked = materialize(normalize_events(marked, ingested_at)).withColumn("_ord", arrival_order())
 
     candidates = marked.filter(F.col("valid") & ~F.col("dropped"))
     first_by_id = candidates.groupBy("event_id").agg(F.min("_ord").alias("_first"))

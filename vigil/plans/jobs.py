@@ -30,7 +30,7 @@ from vigil.operators import (
 )
 from vigil.sources import snapshots
 from vigil.sources.messages import write_messages
-from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, table_path
+from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, spread, table_path
 from vigil.streaming.ingest import DEAD_LETTER_SCHEMA, IngestTables, ingest_batch
 
 UTC = dt.timezone.utc
@@ -56,12 +56,12 @@ def _ts(value: dt.datetime) -> F.Column:
 # ---------------------------------------------------------------- ingestion
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ingest.parse_events(_t(spark, data_dir, "event_messages"))
+    parsed = ingest.parse_events(spread(_t(spark, data_dir, "event_messages")))
     return parsed.select("topic_partition", "msg_offset", "msg_key", "parsed", *ingest.PARSED_FIELDS)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = ingest.validate_events(ingest.parse_events(_t(spark, data_dir, "event_messages")))
+    v = ingest.validate_events(ingest.parse_events(spread(_t(spark, data_dir, "event_messages"))))
     return v.select("topic_partition", "msg_offset", "valid", "reason")
 
 
@@ -103,13 +103,11 @@ def _ingest(spark: SparkSession, data_dir: str) -> tuple[IngestTables, DataFrame
 def ingest_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingestion; inserted rows are appended to the event table's new part."""
     tables, outcomes = _ingest(spark, data_dir)
-    outcomes.unpersist()
     return spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)
 
 
 def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, outcomes = _ingest(spark, data_dir)
-    outcomes.unpersist()
     return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(tables.dead_letters)
 
 
@@ -191,7 +189,6 @@ def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         combined, since=RETENTION_AS_OF - dt.timedelta(days=RETENTION_LOOKBACK_DAYS)
     )
     snapshots.write(metrics.upsert_metrics(base, cohorts, "cohort_date", now), retention_path)
-    outcomes.unpersist()
     out_revenue = snapshots.read(spark, f"{root}/analytics_daily_revenue")
     out_funnel = snapshots.read(spark, f"{root}/analytics_user_funnel")
     return (

@@ -20,6 +20,7 @@ dropped: there is no watermark on event time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,15 +82,32 @@ class IngestTables:
 
 
 def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
-    """Ingest one micro-batch of event messages; returns its persisted outcomes."""
+    """Ingest one batch of event messages; returns its per-message outcomes.
+
+    The parsed messages and the outcomes are written once as tables of the
+    run (``batches/<id>/``) and every output is a scan of the outcomes, so
+    the JSON is parsed once and a lost executor recomputes nothing upstream.
+    """
     spark = batch.sparkSession
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    outcomes = mark_outcomes(
-        batch,
-        tables.event_table(spark),
-        stored_keys=tables.stored_keys(spark),
-        ingested_at=F.lit(now).cast("timestamp"),
-    ).persist()
+    work = f"{tables.root}/batches/{uuid.uuid4().hex}"
+
+    steps = iter(range(1_000_000))
+
+    def as_table(df: DataFrame) -> DataFrame:
+        path = f"{work}/step-{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    outcomes = as_table(
+        mark_outcomes(
+            batch,
+            tables.event_table(spark),
+            stored_keys=tables.stored_keys(spark),
+            ingested_at=F.lit(now).cast("timestamp"),
+            materialize=as_table,
+        )
+    )
 
     written = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(tables.dead_letters)
     dead_letters(outcomes).join(
@@ -119,7 +137,7 @@ def start_ingest_stream(
     tables.create(spark)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, tables).unpersist()
+        ingest_batch(batch, tables)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

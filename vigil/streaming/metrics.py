@@ -46,7 +46,6 @@ def start_revenue_stream(
         )
         current = snapshots.read(spark, revenue_table)
         snapshots.write(refresh_revenue(tables.event_table(spark), current, dates), revenue_table)
-        outcomes.unpersist()
 
     return (
         messages.writeStream.option("checkpointLocation", checkpoint)
