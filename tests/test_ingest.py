@@ -128,3 +128,19 @@ def test_insert_if_absent_keeps_log_and_adds_first_writes(spark, case):
     assert set(table) - stored == set(first)
     for eid, o in first.items():
         assert table[eid]["message_key"] == o["msg_key"]
+
+
+def test_dead_letter_reasons_daily(spark, case):
+    d, _, outcomes = case
+    rows = jobs.dead_letter_reasons_daily(spark, d).collect()
+    dead = [o for o in outcomes if o["outcome"] == "dead"]
+    assert sum(r.dead_count for r in rows) == len(dead)
+    by_day = {}
+    for o in dead:
+        day = ref.naive(o["arrived_at"]).date()
+        by_day[day] = by_day.get(day, 0) + 1
+    got = {}
+    for r in rows:
+        got[r.day] = got.get(r.day, 0) + r.dead_count
+        assert r.error_message
+    assert got == by_day

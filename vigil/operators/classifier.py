@@ -2,14 +2,16 @@
 
 Predicts an incident's classification from its likely-cause text and its
 components with a Spark ML pipeline (tokenize, hashed term frequencies,
-IDF, multinomial logistic regression). Training and scoring are
-distributed; nothing is collected to the driver.
+IDF, multinomial naive Bayes). Naive Bayes fits in one aggregation pass
+over the term counts, so training cost grows with the data, not with
+optimiser iterations. Training and scoring are distributed; nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def train_classifier(labelled: DataFrame, features: int = 1 << 16) -> PipelineMo
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^0-9A-Za-z_]+"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
+            NaiveBayes(modelType="multinomial", smoothing=1.0),
         ]
     )
     model = pipeline.fit(labelled)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil import session
@@ -116,6 +116,16 @@ def ingest_hourly_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.hourly_accounting(outcomes)
 
 
+def dead_letter_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters per arrival day and reason, to see which fault kinds grow."""
+    outcomes = ingest.mark_outcomes(_t(spark, data_dir, "event_messages"), _t(spark, data_dir, "event_log"))
+    return (
+        outcomes.filter(F.col("outcome") == "dead")
+        .groupBy(F.to_date("arrived_at").alias("day"), F.col("reason").alias("error_message"))
+        .agg(F.count(F.lit(1)).alias("dead_count"))
+    )
+
+
 # ---------------------------------------------------------------- metrics
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +156,22 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_type_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each event type (null included) among events ingested per hour.
+
+    A producer that stops sending one type shows as a share dropping to
+    zero. Counts are aggregated per (hour, type) first, so the share window
+    sees at most five rows per hour.
+    """
+    counts = (
+        _t(spark, data_dir, "event_log")
+        .groupBy(F.date_trunc("hour", "ingested_at").alias("ingest_hour"), "event_type")
+        .agg(F.count(F.lit(1)).alias("event_count"))
+    )
+    hour_total = F.sum("event_count").over(Window.partitionBy("ingest_hour"))
+    return counts.withColumn("share", F.col("event_count").cast("double") / hour_total.cast("double"))
+
+
 def write_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the event table partitioned by ``event_date`` as a new snapshot."""
     events = _t(spark, data_dir, "event_log").withColumn("event_date", metrics.event_date())
