@@ -1,4 +1,4 @@
-"""Brute-force reference implementations, row by row in plain Python.
+"""Brute-force implementations, row by row in plain Python.
 
 They follow the rules literally (loops in arrival order, explicit
 breadth-first search) and share no code with the library, so agreement

@@ -1,4 +1,4 @@
-"""Check decoding, failure grouping and incident building against the reference."""
+"""Check decoding, failure grouping and incident building against brute-force loops."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import bruteforce as ref
 from conftest import data_root
 from vigil.plans import jobs
 

@@ -1,4 +1,4 @@
-"""Ingestion jobs against the row-by-row reference, plus their laws."""
+"""Ingestion jobs against brute-force loops, plus their laws."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-import reference as ref
+import bruteforce as ref
 from conftest import data_root
 from vigil.plans import jobs
 

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import bruteforce as ref
 from compare import duck
 from conftest import data_root
 from vigil.operators import enrich, incidents

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference as ref
+import bruteforce as ref
 from conftest import data_root
 from vigil.plans import jobs
 

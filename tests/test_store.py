@@ -1,4 +1,4 @@
-"""Incident store and model-reply jobs against the reference."""
+"""Incident store and model-reply jobs against brute-force loops."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-import reference as ref
+import bruteforce as ref
 from conftest import data_root
 from vigil.plans import jobs
 
