@@ -10,6 +10,7 @@ classification looked up) are keyword arguments.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -272,9 +273,15 @@ def _baselines(spark: SparkSession, snapshots_df: DataFrame, path: str) -> DataF
     return snapshots.read(spark, path)
 
 
+def _baseline_table(spark: SparkSession, data_dir: str) -> str:
+    """The persisted baselines of one data folder, kept across runs."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{session.work_root(spark)}/row_count_baselines/{key}"
+
+
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _t(spark, data_dir, "count_snapshots")
-    baselines = _baselines(spark, counts, session.new_folder(spark, "row_count_baselines"))
+    baselines = _baselines(spark, counts, _baseline_table(spark, data_dir))
     return quality.row_count_anomalies(counts, baselines).select(
         "table_name", "observed_at", "baseline_count", "current_count", "change_percent",
         "actual_value", "threshold", "status",
@@ -300,7 +307,7 @@ def schema_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime, root: str) -> DataFrame:
     counts = _t(spark, data_dir, "count_snapshots")
     events = _t(spark, data_dir, "event_log")
-    baselines = _baselines(spark, counts, f"{root}/row_count_baselines")
+    baselines = _baselines(spark, counts, _baseline_table(spark, data_dir))
     return quality.quality_alerts(
         quality.row_count_anomalies(counts, baselines),
         quality.null_rates(events, as_of),
