@@ -67,3 +67,26 @@ def test_extract_clean_and_parse_replies(spark, data_dir):
         k: ref.parse_steps(t) for k, t in texts.items() if kinds[k] == "remediation" and t is not None
     }
     assert steps == expected_steps
+
+
+def test_incident_reopen_rate(spark, data_dir):
+    decoded = ref.decode_incidents(ref.rows(data_dir, "incident_messages"))
+    last_reopen = {}
+    for m in decoded:
+        if m["doc"].get("status") in ("OPEN", "INVESTIGATING"):
+            iid = m["doc"]["incident_id"]
+            at = ref.naive(m["arrived_at"])
+            last_reopen[iid] = max(last_reopen.get(iid, at), at)
+    expected = {}
+    for r in ref.rows(data_dir, "incident_store"):
+        if r["status"] != "RESOLVED":
+            continue
+        n, k = expected.get(r["classification"], (0, 0))
+        at = last_reopen.get(r["incident_id"])
+        hit = at is not None and (r["resolved_at"] is None or at > ref.naive(r["resolved_at"]))
+        expected[r["classification"]] = (n + 1, k + hit)
+    got = {
+        r.classification: (r.resolved_count, r.reopened_count)
+        for r in jobs.incident_reopen_rate(spark, data_dir).collect()
+    }
+    assert got == expected

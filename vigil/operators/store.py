@@ -290,3 +290,33 @@ def incident_tables(affected_components: Column) -> Column:
     return F.filter(
         parts, lambda p: (F.length(p) > 0) & ~p.isin(*CHECK_TYPES)
     )
+
+
+def reopen_rate(store: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per classification: resolved incidents and how many a later message reopens.
+
+    A stored RESOLVED incident is reopened when a message for it arrives
+    after its ``resolved_at`` (or any message, when that time is unknown)
+    with status OPEN or INVESTIGATING; the store's last-write-wins upsert
+    would set it back to open. Messages are reduced to one row per incident
+    before the join.
+    """
+    reopening = (
+        decoded.filter(F.col("status").isin("OPEN", "INVESTIGATING"))
+        .groupBy("incident_id")
+        .agg(F.max("arrived_at").alias("_last_reopen"))
+    )
+    resolved = store.filter(F.col("status") == "RESOLVED").select(
+        "incident_id", "classification", "resolved_at"
+    )
+    joined = resolved.join(reopening, "incident_id", "left")
+    reopened = F.col("_last_reopen").isNotNull() & (
+        F.col("resolved_at").isNull() | (F.col("_last_reopen") > F.col("resolved_at"))
+    )
+    return (
+        joined.groupBy("classification")
+        .agg(F.count(F.lit(1)).alias("resolved_count"), F.count_if(reopened).alias("reopened_count"))
+        .withColumn(
+            "reopen_rate", F.col("reopened_count").cast("double") / F.col("resolved_count").cast("double")
+        )
+    )

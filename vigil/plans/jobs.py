@@ -449,6 +449,12 @@ def similar_incidents_all_classes(spark: SparkSession, data_dir: str) -> DataFra
     return rows.withColumn("rank", F.col("rank").cast("int"))
 
 
+def incident_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often resolved incidents are reopened by re-sent messages, per classification."""
+    decoded = store.decode_incidents(_t(spark, data_dir, "incident_messages"))
+    return store.reopen_rate(_t(spark, data_dir, "incident_store"), decoded)
+
+
 def incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.incident_backlog(_t(spark, data_dir, "incident_store"))
 
