@@ -18,17 +18,6 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
 
 
-def epoch_seconds(value: Column) -> Column:
-    """Epoch seconds (fraction allowed) as a timestamp with microseconds."""
-    micros = (value.cast("decimal(38,9)") * F.lit(1000000)).cast("decimal(38,0)")
-    return F.timestamp_micros(micros.cast("long"))
-
-
-def json_object_text(text: Column) -> Column:
-    """True when the text is strict JSON whose top level is an object."""
-    return F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
-
-
 def ws_trim(text: Column) -> Column:
     """Remove leading and trailing code points up to U+0020."""
     return F.regexp_replace(text, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
