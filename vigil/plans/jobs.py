@@ -91,25 +91,25 @@ def insert_if_absent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, target, SCHEMAS["event_log"])
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> tuple[IngestTables, DataFrame]:
+def _ingest(spark: SparkSession, data_dir: str) -> IngestTables:
+    """Ingest the event topic of a data folder into a fresh run folder."""
     session.prepare(spark)
     tables = IngestTables(
         base_events=table_path(data_dir, "event_log"), root=session.new_folder(spark, "ingest")
     )
     tables.create(spark)
-    outcomes = ingest_batch(_t(spark, data_dir, "event_messages"), tables)
-    return tables, outcomes
+    ingest_batch(_t(spark, data_dir, "event_messages"), tables)
+    return tables
 
 
 def ingest_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingestion; inserted rows are appended to the event table's new part."""
-    tables, outcomes = _ingest(spark, data_dir)
-    return spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)
+    return spark.read.schema(SCHEMAS["event_log"]).parquet(_ingest(spark, data_dir).events)
 
 
 def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, outcomes = _ingest(spark, data_dir)
-    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(tables.dead_letters)
+    """The dead letters batch ingestion appends for rejected messages."""
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(_ingest(spark, data_dir).dead_letters)
 
 
 def ingest_hourly_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Ingest, then recompute and upsert the metric rows of every touched date."""
     tables = IngestTables(base_events=table_path(data_dir, "event_log"), root=f"{root}/ingest")
     tables.create(spark)
-    outcomes = ingest_batch(_t(spark, data_dir, "event_messages"), tables)
+    ingest_batch(_t(spark, data_dir, "event_messages"), tables)
     inserted = spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)
     combined = tables.event_table(spark)
     touched = inserted.select(metrics.event_date().alias("date")).distinct()
