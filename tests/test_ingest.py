@@ -144,3 +144,24 @@ def test_dead_letter_reasons_daily(spark, case):
         got[r.day] = got.get(r.day, 0) + r.dead_count
         assert r.error_message
     assert got == by_day
+
+
+def test_bucketed_index_gives_same_outcomes_and_prunes(spark, case):
+    from pyspark.sql import functions as F
+
+    from vigil import session
+    from vigil.operators.ingest import present_in
+    from vigil.sources.tables import read_table, table_path
+    from vigil.streaming.ingest import IngestTables, ingest_batch
+
+    d, _, outcomes = case
+    tables = IngestTables(
+        table_path(d, "event_log"), session.new_folder(spark, "ingest"), session.new_folder(spark, "index"), 8
+    )
+    tables.create(spark)
+    got = {(r.topic_partition, r.msg_offset): r.outcome
+           for r in ingest_batch(read_table(spark, d, "event_messages"), tables).collect()}
+    assert got == {(o["topic_partition"], o["msg_offset"]): o["outcome"] for o in outcomes}
+    probes = read_table(spark, d, "event_messages").select(F.col("msg_key").alias("event_id")).limit(3)
+    plan = present_in(tables.known_ids(spark), probes, "event_id", 8)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan

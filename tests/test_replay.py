@@ -9,7 +9,7 @@ from vigil.operators.metrics import daily_revenue
 from vigil.operators.store import STORE_COLUMNS, decode_incidents, upsert_incidents
 from vigil.sources import snapshots
 from vigil.sources.tables import SCHEMAS, read_table, table_path
-from vigil.streaming.ingest import CLAIM_SCHEMA, DEAD_LETTER_SCHEMA, IngestTables, ingest_batch
+from vigil.streaming.ingest import CLAIM_SCHEMA, DEAD_LETTER_SCHEMA, ingest_batch, ingest_tables
 from vigil.streaming.metrics import refresh_revenue
 
 
@@ -20,7 +20,10 @@ def _set(df, cols):
 def test_ingest_batch_twice_equals_once(spark, sf001):
     session.prepare(spark)
     messages = read_table(spark, sf001, "event_messages")
-    tables = IngestTables(table_path(sf001, "event_log"), session.new_folder(spark, "replay"))
+    tables = ingest_tables(
+        spark, table_path(sf001, "event_log"), session.new_folder(spark, "replay"),
+        session.new_folder(spark, "index"),
+    )
     tables.create(spark)
     ingest_batch(messages, tables)
     events = spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)

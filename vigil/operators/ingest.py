@@ -127,6 +127,31 @@ def validate_events(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
+BUCKET = "b"
+
+
+def id_bucket(key: Column, buckets: int) -> Column:
+    """Hash bucket of an id or key, the partition column of lookup indexes."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def present_in(stored: DataFrame, probes: DataFrame, key: str, buckets: int | None) -> DataFrame:
+    """Rows of ``stored`` whose ``key`` is among the ``probes`` keys.
+
+    When ``stored`` is an index partitioned by ``b`` (the key's hash
+    bucket), the probes carry the same bucket and the join is on
+    ``(b, key)``, so dynamic partition pruning reads only the buckets the
+    probes fall in instead of the whole stored table.
+    """
+    probe = probes.select(key).distinct()
+    if buckets is not None and BUCKET in stored.columns:
+        # Spark prunes partitions dynamically only when the probe side holds a
+        # comparison filter; b >= 0 always holds and makes the join eligible.
+        probe = probe.withColumn(BUCKET, id_bucket(F.col(key), buckets)).filter(F.col(BUCKET) >= 0)
+        return stored.join(probe, [BUCKET, key], "left_semi")
+    return stored.join(probe, key, "left_semi")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
@@ -164,7 +189,9 @@ def normalize_events(valid: DataFrame, ingested_at: Column | None = None) -> Dat
     )
 
 
-def mark_dropped_keys(validated: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def mark_dropped_keys(
+    validated: DataFrame, stored_keys: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Add ``dropped``: the message's key was taken before it.
 
     A non-null key is taken by any stored event carrying it
@@ -172,6 +199,7 @@ def mark_dropped_keys(validated: DataFrame, stored_keys: DataFrame) -> DataFrame
     key. Null keys are never dropped. ``stored_keys`` may also carry a
     ``claimed_at`` arrival struct (keys remembered by a running stream); a key
     claimed at a position counts only for messages strictly after it.
+    ``buckets`` is the bucket count when ``stored_keys`` is a bucketed index.
     """
     df = validated.withColumn("_ord", arrival_order())
     keyed = df.filter(F.col("msg_key").isNotNull())
@@ -184,11 +212,8 @@ def mark_dropped_keys(validated: DataFrame, stored_keys: DataFrame) -> DataFrame
     )
     if "claimed_at" not in stored_keys.columns:
         stored_keys = stored_keys.withColumn("claimed_at", F.lit(None).cast(df.schema["_ord"].dataType))
-    message_keys = keyed.select("msg_key").distinct()
     taken = (
-        stored_keys.select("msg_key", "claimed_at")
-        .filter(F.col("msg_key").isNotNull())
-        .join(message_keys, "msg_key", "left_semi")
+        present_in(stored_keys.filter(F.col("msg_key").isNotNull()), keyed, "msg_key", buckets)
         .groupBy("msg_key")
         .agg(
             F.max(F.lit(True)).alias("_stored"),
@@ -213,25 +238,29 @@ def mark_outcomes(
     stored_keys: DataFrame | None = None,
     ingested_at: Column | None = None,
     materialize: Callable[[DataFrame], DataFrame] = checkpointed,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Decide every message's outcome against the stored event table.
 
     Returns one row per message with the normalized event columns, ``valid``,
     ``reason``, ``dropped`` and ``outcome`` in {inserted, dead, dropped,
-    skipped}. ``stored_keys`` defaults to the keys of ``event_log``.
+    skipped}. ``event_log`` needs only ``event_id``: the stored table, or an
+    id index partitioned by bucket ``b`` (then pass ``buckets``), which
+    turns both lookups into bucket-pruned joins. ``stored_keys`` defaults
+    to the keys of ``event_log``.
     """
     if stored_keys is None:
         stored_keys = event_log.select(F.col("message_key").alias("msg_key"))
     validated = validated_messages(messages, materialize)
-    marked = mark_dropped_keys(validated, stored_keys)
+    marked = mark_dropped_keys(validated, stored_keys, buckets)
     # the key decision feeds three branches below; materialise it once
     marked = materialize(normalize_events(marked, ingested_at)).withColumn("_ord", arrival_order())
 
     candidates = marked.filter(F.col("valid") & ~F.col("dropped"))
     first_by_id = candidates.groupBy("event_id").agg(F.min("_ord").alias("_first"))
     known = (
-        event_log.select("event_id")
-        .join(first_by_id.select("event_id"), "event_id", "left_semi")
+        present_in(event_log, first_by_id, "event_id", buckets)
+        .select("event_id")
         .distinct()
         .withColumn("_known", F.lit(True))
     )

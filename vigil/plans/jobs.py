@@ -32,7 +32,7 @@ from vigil.operators import (
 from vigil.sources import snapshots
 from vigil.sources.messages import write_messages
 from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, spread, table_path
-from vigil.streaming.ingest import DEAD_LETTER_SCHEMA, IngestTables, ingest_batch
+from vigil.streaming.ingest import DEAD_LETTER_SCHEMA, IngestTables, ingest_batch, ingest_tables
 
 UTC = dt.timezone.utc
 # Evaluation times of the monitoring and metric jobs (UTC, naive = session zone).
@@ -91,12 +91,16 @@ def insert_if_absent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, target, SCHEMAS["event_log"])
 
 
+def _tables(spark: SparkSession, data_dir: str, root: str) -> IngestTables:
+    """Ingestion tables of a run; the event table's lookup index is shared."""
+    index_root = f"{session.work_root(spark)}/event_index"
+    return ingest_tables(spark, table_path(data_dir, "event_log"), root, index_root)
+
+
 def _ingest(spark: SparkSession, data_dir: str) -> IngestTables:
     """Ingest the event topic of a data folder into a fresh run folder."""
     session.prepare(spark)
-    tables = IngestTables(
-        base_events=table_path(data_dir, "event_log"), root=session.new_folder(spark, "ingest")
-    )
+    tables = _tables(spark, data_dir, session.new_folder(spark, "ingest"))
     tables.create(spark)
     ingest_batch(_t(spark, data_dir, "event_messages"), tables)
     return tables
@@ -193,7 +197,7 @@ def _metric_tables(events: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
 
 def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Ingest, then recompute and upsert the metric rows of every touched date."""
-    tables = IngestTables(base_events=table_path(data_dir, "event_log"), root=f"{root}/ingest")
+    tables = _tables(spark, data_dir, f"{root}/ingest")
     tables.create(spark)
     ingest_batch(_t(spark, data_dir, "event_messages"), tables)
     inserted = spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)

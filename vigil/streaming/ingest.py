@@ -2,13 +2,16 @@
 
 Each micro-batch runs the batch ingestion rules against everything stored
 so far: the base event table plus the events this stream appended, and the
-keys claimed by valid messages of earlier batches. Outputs live in one
-folder:
+keys claimed by valid messages of earlier batches. Lookups use an index of
+the base table's ids and keys partitioned by hash bucket, built once, so a
+batch reads only the buckets its messages fall in rather than the whole
+table. Outputs live in one folder:
 
 * ``events/``       - inserted events, append-only (the event table's new rows);
+* ``new_ids/``      - their ids, bucketed like the index;
 * ``dead_letters/`` - dead-letter rows, append-only;
 * ``claimed_keys/`` - ``(msg_key, claimed_at)`` of the first valid message of
-  each key, so keys stay remembered across batches and restarts.
+  each key, bucketed, so keys stay remembered across batches and restarts.
 
 Replaying a micro-batch (after a crash, Spark re-runs the last uncommitted
 batch) changes nothing: ids already appended are skipped, a key claimed at
@@ -20,6 +23,7 @@ dropped: there is no watermark on event time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -27,24 +31,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.common import arrival_order
-from vigil.operators.ingest import dead_letters, inserted_events, mark_outcomes
+from vigil.operators.ingest import (
+    BUCKET,
+    dead_letters,
+    id_bucket,
+    inserted_events,
+    mark_outcomes,
+    present_in,
+)
+from vigil.sources import snapshots
 from vigil.sources.tables import SCHEMAS
 
 DEAD_LETTER_SCHEMA = (
     "topic_partition int, msg_offset bigint, raw_json string, error_message string, "
     "ingested_at timestamp"
 )
-CLAIM_SCHEMA = (
-    "msg_key string, claimed_at struct<a: timestamp, p: int, o: bigint>"
-)
+CLAIM_TYPE = "struct<a: timestamp, p: int, o: bigint>"
+CLAIM_SCHEMA = f"msg_key string, claimed_at {CLAIM_TYPE}, b int"
+ID_SCHEMA = "event_id string, b int"
+# Bytes of stored events per index bucket; a bucket's ids and keys are a
+# small fraction of that, so each bucket folder stays a few tens of MB.
+BYTES_PER_BUCKET = 1 << 30
+MAX_BUCKETS = 65536
+
+
+def index_buckets(spark: SparkSession, path: str) -> int:
+    """Bucket count for the lookup index of a stored event table, by its size."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(hpath).getLength()
+    return int(min(MAX_BUCKETS, max(1, -(-size // BYTES_PER_BUCKET))))
 
 
 @dataclass(frozen=True)
 class IngestTables:
-    """Where a running ingestion keeps its state and outputs."""
+    """Where a running ingestion keeps its state and outputs.
+
+    ``base_events`` is the stored event table; ``index`` holds its lookup
+    index (ids and message keys, partitioned by hash bucket ``b``), built
+    once and shared by every run against that table; ``root`` holds this
+    run's appended events, dead letters, new ids and key claims.
+    """
 
     base_events: str
     root: str
+    index: str
+    buckets: int
 
     @property
     def events(self) -> str:
@@ -58,14 +91,29 @@ class IngestTables:
     def claimed_keys(self) -> str:
         return f"{self.root}/claimed_keys"
 
+    @property
+    def new_ids(self) -> str:
+        return f"{self.root}/new_ids"
+
     def create(self, spark: SparkSession) -> None:
-        """Create the empty output folders, so the first batch can read them."""
-        for path, schema in (
-            (self.events, SCHEMAS["event_log"]),
-            (self.dead_letters, DEAD_LETTER_SCHEMA),
-            (self.claimed_keys, CLAIM_SCHEMA),
+        """Create the empty outputs and, if missing, the base table's index."""
+        for path, schema, parts in (
+            (self.events, SCHEMAS["event_log"], []),
+            (self.dead_letters, DEAD_LETTER_SCHEMA, []),
+            (self.claimed_keys, CLAIM_SCHEMA, [BUCKET]),
+            (self.new_ids, ID_SCHEMA, [BUCKET]),
+        ):
+            spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
+        base = spark.read.schema(SCHEMAS["event_log"]).parquet(self.base_events)
+        for name, rows in (
+            ("ids", base.select("event_id")),
+            ("keys", base.select(F.col("message_key").alias("msg_key")).filter(F.col("msg_key").isNotNull())),
         ):
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            table = f"{self.index}/{name}"
+            if not snapshots.exists(spark, table):
+                key = rows.columns[0]
+                bucketed = rows.distinct().withColumn(BUCKET, id_bucket(F.col(key), self.buckets))
+                snapshots.write(bucketed.repartition(BUCKET), table, partition_by=[BUCKET])
 
     def event_table(self, spark: SparkSession) -> DataFrame:
         """The event table as stored now: base rows plus appended rows."""
@@ -73,25 +121,38 @@ class IngestTables:
         base = spark.read.schema(schema).parquet(self.base_events)
         return base.unionByName(spark.read.schema(schema).parquet(self.events))
 
+    def known_ids(self, spark: SparkSession) -> DataFrame:
+        """Every stored event id, bucketed: base index plus this run's ids."""
+        base = snapshots.read(spark, f"{self.index}/ids", ID_SCHEMA)
+        return base.unionByName(spark.read.schema(ID_SCHEMA).parquet(self.new_ids))
+
     def stored_keys(self, spark: SparkSession) -> DataFrame:
-        base = spark.read.schema(SCHEMAS["event_log"]).parquet(self.base_events).select(
-            F.col("message_key").alias("msg_key")
+        """Taken keys, bucketed: stored keys (no position) plus claims."""
+        base = snapshots.read(spark, f"{self.index}/keys", "msg_key string, b int").withColumn(
+            "claimed_at", F.lit(None).cast(CLAIM_TYPE)
         )
         claims = spark.read.schema(CLAIM_SCHEMA).parquet(self.claimed_keys)
-        return base.withColumn("claimed_at", F.lit(None).cast(claims.schema["claimed_at"].dataType)).unionByName(claims)
+        return base.unionByName(claims)
+
+
+def ingest_tables(spark: SparkSession, base_events: str, root: str, index_root: str) -> IngestTables:
+    """Tables of one ingestion run; the index of ``base_events`` lives under ``index_root``."""
+    key = hashlib.sha1(base_events.rstrip("/").encode()).hexdigest()[:16]
+    return IngestTables(base_events, root, f"{index_root}/{key}", index_buckets(spark, base_events))
 
 
 def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
     """Ingest one batch of event messages; returns its per-message outcomes.
 
-    The parsed messages and the outcomes are written once as tables of the
-    run (``batches/<id>/``) and every output is a scan of the outcomes, so
-    the JSON is parsed once and a lost executor recomputes nothing upstream.
+    Lookups of ids and keys go through the bucketed index, so a batch reads
+    only the index buckets its messages fall in. The parsed messages and
+    the outcomes are written once as tables of the run (``batches/<id>/``)
+    and every output is a scan of the outcomes, so the JSON is parsed once
+    and a lost executor recomputes nothing upstream.
     """
     spark = batch.sparkSession
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = f"{tables.root}/batches/{uuid.uuid4().hex}"
-
     steps = iter(range(1_000_000))
 
     def as_table(df: DataFrame) -> DataFrame:
@@ -102,10 +163,11 @@ def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
     outcomes = as_table(
         mark_outcomes(
             batch,
-            tables.event_table(spark),
+            tables.known_ids(spark),
             stored_keys=tables.stored_keys(spark),
             ingested_at=F.lit(now).cast("timestamp"),
             materialize=as_table,
+            buckets=tables.buckets,
         )
     )
 
@@ -114,15 +176,20 @@ def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
         written.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"], "left_anti"
     ).write.mode("append").parquet(tables.dead_letters)
 
-    inserted_events(outcomes).write.mode("append").parquet(tables.events)
+    inserted = inserted_events(outcomes)
+    inserted.write.mode("append").parquet(tables.events)
+    inserted.select("event_id", id_bucket(F.col("event_id"), tables.buckets).alias(BUCKET)).write.mode(
+        "append"
+    ).partitionBy(BUCKET).parquet(tables.new_ids)
 
     claims = outcomes.filter(
         F.col("valid") & ~F.col("dropped") & F.col("msg_key").isNotNull()
     ).select("msg_key", arrival_order().alias("claimed_at"))
     known = spark.read.schema(CLAIM_SCHEMA).parquet(tables.claimed_keys)
-    claims.join(known.select("msg_key"), "msg_key", "left_anti").write.mode("append").parquet(
-        tables.claimed_keys
-    )
+    fresh = claims.join(present_in(known, claims, "msg_key", tables.buckets).select("msg_key"), "msg_key", "left_anti")
+    fresh.withColumn(BUCKET, id_bucket(F.col("msg_key"), tables.buckets)).write.mode("append").partitionBy(
+        BUCKET
+    ).parquet(tables.claimed_keys)
     return outcomes
 
 
