@@ -97,13 +97,11 @@ class IngestTables:
 
     def create(self, spark: SparkSession) -> None:
         """Create the empty outputs and, if missing, the base table's index."""
-        for path, schema, parts in (
-            (self.events, SCHEMAS["event_log"], []),
-            (self.dead_letters, DEAD_LETTER_SCHEMA, []),
-            (self.claimed_keys, CLAIM_SCHEMA, [BUCKET]),
-            (self.new_ids, ID_SCHEMA, [BUCKET]),
-        ):
-            spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in (self.events, self.dead_letters, self.claimed_keys, self.new_ids):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).mkdirs(folder)
         base = spark.read.schema(SCHEMAS["event_log"]).parquet(self.base_events)
         for name, rows in (
             ("ids", base.select("event_id")),
