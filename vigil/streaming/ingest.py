@@ -55,12 +55,21 @@ BYTES_PER_BUCKET = 1 << 30
 MAX_BUCKETS = 65536
 
 
-def index_buckets(spark: SparkSession, path: str) -> int:
-    """Bucket count for the lookup index of a stored event table, by its size."""
+def _table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Total bytes and latest modification time of a stored table."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     size = fs.getContentSummary(hpath).getLength()
+    files = fs.listFiles(hpath, True)
+    latest = 0
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return size, latest
+
+
+def index_buckets(size: int) -> int:
+    """Bucket count for the lookup index of a stored event table of ``size`` bytes."""
     return int(min(MAX_BUCKETS, max(1, -(-size // BYTES_PER_BUCKET))))
 
 
@@ -134,9 +143,15 @@ class IngestTables:
 
 
 def ingest_tables(spark: SparkSession, base_events: str, root: str, index_root: str) -> IngestTables:
-    """Tables of one ingestion run; the index of ``base_events`` lives under ``index_root``."""
-    key = hashlib.sha1(base_events.rstrip("/").encode()).hexdigest()[:16]
-    return IngestTables(base_events, root, f"{index_root}/{key}", index_buckets(spark, base_events))
+    """Tables of one ingestion run; the index of ``base_events`` lives under ``index_root``.
+
+    The index is keyed by the table's path, size and latest modification
+    time, so a table changed outside ingestion gets a fresh index.
+    """
+    size, modified = _table_state(spark, base_events)
+    ident = f"{base_events.rstrip('/')}|{size}|{modified}"
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
+    return IngestTables(base_events, root, f"{index_root}/{key}", index_buckets(size))
 
 
 def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
