@@ -8,10 +8,11 @@ batch reads only the buckets its messages fall in rather than the whole
 table. Outputs live in one folder:
 
 * ``events/``       - inserted events, append-only (the event table's new rows);
-* ``new_ids/``      - their ids, bucketed like the index;
+* ``new_ids/``      - their ids, with the index's bucket as a column;
 * ``dead_letters/`` - dead-letter rows, append-only;
 * ``claimed_keys/`` - ``(msg_key, claimed_at)`` of the first valid message of
-  each key, bucketed, so keys stay remembered across batches and restarts.
+  each key, with its bucket, so keys stay remembered across batches and
+  restarts.
 
 Replaying a micro-batch (after a crash, Spark re-runs the last uncommitted
 batch) changes nothing: ids already appended are skipped, a key claimed at
@@ -189,20 +190,23 @@ def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
         written.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"], "left_anti"
     ).write.mode("append").parquet(tables.dead_letters)
 
+    # A run's new ids and claims are appended as plain files that carry the
+    # bucket as a column: a few files per batch instead of one per touched
+    # bucket; lookups still join on (b, key).
     inserted = inserted_events(outcomes)
     inserted.write.mode("append").parquet(tables.events)
     inserted.select("event_id", id_bucket(F.col("event_id"), tables.buckets).alias(BUCKET)).write.mode(
         "append"
-    ).partitionBy(BUCKET).parquet(tables.new_ids)
+    ).parquet(tables.new_ids)
 
     claims = outcomes.filter(
         F.col("valid") & ~F.col("dropped") & F.col("msg_key").isNotNull()
     ).select("msg_key", arrival_order().alias("claimed_at"))
     known = spark.read.schema(CLAIM_SCHEMA).parquet(tables.claimed_keys)
     fresh = claims.join(present_in(known, claims, "msg_key", tables.buckets).select("msg_key"), "msg_key", "left_anti")
-    fresh.withColumn(BUCKET, id_bucket(F.col("msg_key"), tables.buckets)).write.mode("append").partitionBy(
-        BUCKET
-    ).parquet(tables.claimed_keys)
+    fresh.withColumn(BUCKET, id_bucket(F.col("msg_key"), tables.buckets)).write.mode("append").parquet(
+        tables.claimed_keys
+    )
     return outcomes
 
 
