@@ -52,3 +52,16 @@ def test_daily_revenue_reads_only_its_columns(spark, sf0001):
 def test_top_k_per_class_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.similar_incidents_all_classes(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_touched_days_become_scan_ranges(spark, sf0001):
+    import datetime as dt
+
+    from vigil.operators.metrics import daily_revenue, within_dates
+    from vigil.sources.tables import read_table
+
+    days = spark.createDataFrame([(dt.date(2026, 12, 1),), (dt.date(2026, 12, 2),), (dt.date(2026, 12, 9),)], "date date")
+    events = read_table(spark, sf0001, "event_log")
+    plan = _plan(daily_revenue(events.filter(within_dates(days))))
+    assert "GreaterThanOrEqual(event_time,2026-12-01 00:00:00.0)" in plan
+    assert "Join" not in plan

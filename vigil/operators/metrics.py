@@ -47,6 +47,29 @@ def order_amount(properties_json: Column) -> Column:
     )
 
 
+def within_dates(dates: DataFrame, column: str = "event_time") -> Column:
+    """A filter on ``column`` for the UTC days listed in ``dates.date``.
+
+    Days are collected (one row per calendar day, so the list is bounded by
+    the span of the data, not its size) and merged into contiguous ranges;
+    the resulting range predicates reach the Parquet scan, which skips row
+    groups outside them, instead of a join that reads the whole table.
+    """
+    days = sorted(r[0] for r in dates.select("date").distinct().collect() if r[0] is not None)
+    ranges: list[list[dt.date]] = []
+    for day in days:
+        if ranges and day == ranges[-1][1] + dt.timedelta(days=1):
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    cond = F.lit(False)
+    for first, last in ranges:
+        start = dt.datetime.combine(first, dt.time())
+        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+        cond = cond | ((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
+    return cond
+
+
 def orders_with_amount(events: DataFrame) -> DataFrame:
     """Placed orders with their date and parsed amount (null when missing)."""
     return events.filter(F.col("event_type") == "ORDER_PLACED").select(

@@ -203,7 +203,7 @@ def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     inserted = spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)
     combined = tables.event_table(spark)
     touched = inserted.select(metrics.event_date().alias("date")).distinct()
-    scoped = combined.join(touched, metrics.event_date() == touched["date"], "left_semi")
+    scoped = combined.filter(metrics.within_dates(touched))
     revenue = metrics.daily_revenue(scoped)
     funnel = metrics.user_funnel(scoped)
     now = _ts(dt.datetime.now(UTC).replace(tzinfo=None))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.metrics import daily_revenue
+from vigil.operators.metrics import daily_revenue, within_dates
 from vigil.sources import snapshots
 from vigil.streaming.ingest import IngestTables, ingest_batch
 
@@ -21,8 +21,7 @@ from vigil.streaming.ingest import IngestTables, ingest_batch
 def refresh_revenue(events: DataFrame, revenue: DataFrame, dates: DataFrame) -> DataFrame:
     """Revenue rows of ``dates`` recomputed from ``events``; other dates kept."""
     touched = dates.select("date").distinct()
-    scoped = events.join(touched, F.to_date("event_time") == touched["date"], "left_semi")
-    fresh = daily_revenue(scoped)
+    fresh = daily_revenue(events.filter(within_dates(touched)))
     kept = revenue.join(touched, "date", "left_anti")
     return kept.unionByName(fresh)
 
