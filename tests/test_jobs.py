@@ -223,3 +223,25 @@ def test_classifier_beats_majority_on_held_out_rows(spark, sf001):
     majority = Counter(r.classification for r in rows if r.split == "train").most_common(1)[0][1]
     share = majority / sum(1 for r in rows if r.split == "train")
     assert accuracy > share
+
+
+def test_nightly_round_counts_match_its_steps(spark, sf001):
+    steps = {r.step: r.row_count for r in jobs.nightly_batch_run(spark, sf001).collect()}
+    assert steps["events_inserted"] == jobs.ingest_event_messages(spark, sf001).count()
+    assert steps["dead_letters"] == jobs.event_dead_letters(spark, sf001).count()
+    assert steps["incidents_detected"] == jobs.build_incidents(spark, sf001).count()
+    assert steps["incidents_stored"] == jobs.store_incidents(spark, sf001).count()
+    assert steps["quality_alerts"] == jobs.quality_monitoring_run(spark, sf001).count()
+    assert steps["metric_dates_refreshed"] == jobs.refresh_daily_metrics(spark, sf001).count()
+
+
+def test_enrichment_keeps_one_row_per_incident_with_rule_fallback(spark, sf001):
+    built = {r.incident_id: r for r in jobs.build_incidents(spark, sf001).collect()}
+    enriched = jobs.enrich_incidents_with_models(spark, sf001).collect()
+    assert len(enriched) == len(built)
+    replied = {r["incident_id"] for r in ref.rows(sf001, "model_replies")}
+    for r in enriched:
+        if r.incident_id not in replied:
+            assert r.classification == built[r.incident_id].classification
+            assert r.recommended_remediations == built[r.incident_id].recommended_remediations
+            assert json.loads(r.metadata_json)["ai_provider"] == "rules"

@@ -77,7 +77,8 @@ def clean_classifications(completions: DataFrame) -> DataFrame:
 
 def parse_steps(text: Column, min_length: int = MIN_STEP_LENGTH) -> Column:
     """Split a reply into steps without numbering or bullets; keep lines over
-    ``min_length`` characters; with none left, the whole reply is the step."""
+    ``min_length`` characters; with none left, the whole reply is the step.
+    A null reply gives null, so callers can fall back to other steps."""
 
     def clean(line: Column) -> Column:
         line = ws_trim(line)
@@ -86,7 +87,7 @@ def parse_steps(text: Column, min_length: int = MIN_STEP_LENGTH) -> Column:
         return ws_trim(line)
 
     kept = F.filter(F.transform(F.split(text, "\n"), clean), lambda s: F.length(s) > min_length)
-    return F.when(F.size(kept) > 0, kept).otherwise(F.array(text))
+    return F.when(text.isNotNull(), F.when(F.size(kept) > 0, kept).otherwise(F.array(text)))
 
 
 def parse_remediations(completions: DataFrame) -> DataFrame:

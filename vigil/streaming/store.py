@@ -24,6 +24,8 @@ def start_store_stream(
         snapshots.write(initial.select(*STORE_COLUMNS), store_table)
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         current = snapshots.read(spark, store_table)
         updated = upsert_incidents(current, decode_incidents(batch)).select(*STORE_COLUMNS)
         snapshots.write(updated, store_table)
