@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +16,24 @@ from vigil.session import new_folder, prepare
 BLANKS = r"\x20\x09-\x0D"
 
 
+_SENT: set[str] = set()
+
+
+def ready(spark: SparkSession) -> SparkSession:
+    """Pin the session settings and send this package to the Python workers, once."""
+    context = prepare(spark).sparkContext
+    if context.applicationId not in _SENT:
+        _SENT.add(context.applicationId)
+        package = Path(__file__).parent.parent
+        archive = shutil.make_archive(
+            f"{tempfile.mkdtemp(prefix='vigil-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+    return spark
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with the session settings that the operators rely on."""
-    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return ready(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def keep(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +42,7 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     The copy survives lost executors and cuts the plan's lineage.
     """
     folder = new_folder(df.sparkSession, purpose)
+    ready(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
