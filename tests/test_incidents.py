@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as ref
-from conftest import data_root
+from datasets import data_root
 from vigil.plans import jobs
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 import bruteforce as ref
-from conftest import data_root
+from datasets import data_root
 from vigil.plans import jobs
 
 FOLDERS = ["sf0.01", "odd"]

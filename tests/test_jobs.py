@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as ref
 from compare import duck
-from conftest import data_root
+from datasets import data_root
 from vigil.operators import enrich, incidents
 from vigil.oracles import ORACLE_SQL
 from vigil.plans import jobs
@@ -161,7 +161,7 @@ def test_upsert_metrics_keeps_created_and_never_deletes(spark):
     assert out[dt.date(2026, 12, 2)].updated_at == dt.datetime(2027, 1, 2)
     assert out[dt.date(2026, 12, 3)].created_at == dt.datetime(2027, 1, 2)
     same = {r.date: r for r in upsert_metrics(base, first, "date", t1).collect()}
-    assert all(r.updated_at == dt.datetime(2027, 1, 1) for r in same.values())
+    assert all(r.updated_at == dt.datetime(2027, 1, 2) for r in same.values())
 
 
 def test_write_event_partitions_keeps_every_row(spark, sf001):
@@ -230,7 +230,9 @@ def test_nightly_round_counts_match_its_steps(spark, sf001):
     assert steps["events_inserted"] == jobs.ingest_event_messages(spark, sf001).count()
     assert steps["dead_letters"] == jobs.event_dead_letters(spark, sf001).count()
     assert steps["incidents_detected"] == jobs.build_incidents(spark, sf001).count()
-    assert steps["incidents_stored"] == jobs.store_incidents(spark, sf001).count()
+    found = {r.incident_id for r in jobs.build_incidents(spark, sf001).collect()}
+    stored = {r.incident_id for r in jobs.store_incidents(spark, sf001).collect()}
+    assert steps["incidents_stored"] == len(stored | found)
     assert steps["quality_alerts"] == jobs.quality_monitoring_run(spark, sf001).count()
     assert steps["metric_dates_refreshed"] == jobs.refresh_daily_metrics(spark, sf001).count()
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from datasets import data_root
 from vigil.operators import incidents, ingest, metrics
 from vigil.plans import jobs
 from vigil.sources.tables import read_table

@@ -26,9 +26,9 @@ def test_ingest_batch_twice_equals_once(spark, sf001):
     )
     tables.create(spark)
     ingest_batch(messages, tables)
-    events = spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)
-    dead = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(tables.dead_letters)
-    claims = spark.read.schema(CLAIM_SCHEMA).parquet(tables.claimed_keys)
+    events = tables.committed(spark, tables.events, SCHEMAS["event_log"])
+    dead = tables.committed(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
+    claims = tables.committed(spark, tables.claimed_keys, CLAIM_SCHEMA)
     once = (_set(events, ["event_id", "message_key"]), _set(dead, ["topic_partition", "msg_offset"]),
             _set(claims, ["msg_key"]))
     ingest_batch(messages, tables)

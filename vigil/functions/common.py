@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with seconds, optional fraction and a Z or numeric offset.
+# ISO-8601 date-time, with optional seconds and fraction, and a Z or numeric offset.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}(?::?\d{2})?)$"
 )
 # White space as code points up to U+0020.
 WS_CLASS = r"[\x{0000}-\x{0020}]"
@@ -15,7 +17,24 @@ WS_CLASS = r"[\x{0000}-\x{0020}]"
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO-8601 instant text; anything else (bare dates, junk) is null."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
+    part = [F.regexp_extract(text, ISO_INSTANT_PATTERN, i) for i in (1, 2, 3)]
+    seconds = F.when(part[1] == "", ":00").otherwise(part[1])
+    offset = F.when(F.length(part[2]) == 3, F.concat(part[2], F.lit(":00"))).otherwise(part[2])
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(F.concat(part[0], seconds, offset)))
+
+
+def instant(value: dt.datetime) -> Column:
+    """A fixed time as a literal; naive values are UTC, whatever the machine's zone."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    since = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)).cast("bigint"))
+
+
+def start_of_day(day: dt.date, later: int = 0) -> Column:
+    """Midnight UTC of ``day``, or of ``later`` days after it, also beyond year 9999."""
+    days = (day - dt.date(1970, 1, 1)).days + later
+    return F.timestamp_micros(F.lit(days * 86_400_000_000).cast("bigint"))
 
 
 def ws_trim(text: Column) -> Column:

@@ -71,32 +71,32 @@ GENERIC_ROOT_CAUSE = (
     "check type and needs investigation."
 )
 
-# Ordered remediation steps per classification.
+# Steps per classification: which job shows the fault, and what its answer means.
 REMEDIATION_STEPS = {
     "DATA_INGESTION_FAILURE": [
-        "Check the lag of the ingestion consumers",
-        "Confirm the upstream producers are publishing",
-        "Look for network or broker faults between source and sink",
+        "Run ingest_hourly_accounting: an hour with few messages points to the sender, many dead ones to their format",
+        "If messages were rejected, fix the cause that event_dead_letters names and send them again",
+        "Run refresh_daily_metrics once the missing events are stored, so that the affected days are counted anew",
     ],
     "DATA_QUALITY_DEGRADATION": [
-        "Compare the incoming schema with the expected schema",
-        "Review recent changes to the transformation logic",
-        "Find which upstream source started sending nulls",
+        "Run null_rate_history to find the hour in which a column began to lose its values",
+        "Compare event_type_mix_by_hour around that hour: a type that appears or vanishes names the sender to ask",
+        "Use affected_tables to list the inputs of the table and repair the first one with the same gap",
     ],
     "SCHEMA_COMPATIBILITY_ISSUE": [
-        "Review the versioning of the producer schemas",
-        "Update ingestion to accept the new schema version",
-        "Add validation that rejects incompatible versions",
+        "Run schema_drift_history to see which version arrived first, and when",
+        "Decide whether that version is accepted; if so, extend the parser and its tests before more of it is stored",
+        "Ask downstream_dependencies which jobs read the table and rerun those that ran since",
     ],
     "BATCH_JOB_FAILURE": [
-        "Read the logs of the batch job that writes the table",
-        "Check that the job had the resources it needed",
-        "Verify the job's upstream dependencies completed",
+        "Use affected_tables to find the job that writes the missing partition and the tables it waits for",
+        "Rerun that job for the missing dates only; write_event_partitions shows which dates exist",
+        "Run impact_analysis from the table and rerun what was built without the partition",
     ],
 }
 GENERIC_REMEDIATION_STEPS = [
-    "Read the logs of the services that touch the table",
-    "Check the health endpoints of the pipeline services",
+    "Open checks_daily_summary for the table and note on which day its checks began to fail",
+    "Look up similar_incidents and try first what resolved the latest of them",
 ]
 
 # Name recorded in incident metadata when the rules produced the diagnosis.

@@ -30,8 +30,12 @@ def incident_text(incidents: DataFrame) -> DataFrame:
 
 
 def train_classifier(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel:
-    """Fit the pipeline on incidents with a non-null ``classification``."""
-    indexer = StringIndexer(inputCol="classification", outputCol="label", handleInvalid="skip")
+    """Fit the pipeline on incidents with a non-null ``classification``.
+
+    The label indexer serves training only: the returned model scores every
+    incident, also those without a label or with one that training never saw.
+    """
+    indexer = StringIndexer(inputCol="classification", outputCol="label", handleInvalid="error")
     pipeline = Pipeline(
         stages=[
             indexer,
@@ -44,7 +48,7 @@ def train_classifier(labelled: DataFrame, features: int = 1 << 16) -> PipelineMo
     model = pipeline.fit(labelled)
     labels = model.stages[0].labels
     return PipelineModel(
-        stages=[*model.stages, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)]
+        stages=[*model.stages[1:], IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)]
     )
 
 

@@ -56,8 +56,10 @@ def parse_events(messages: DataFrame) -> DataFrame:
     a field is read from the first character of its JSON text (``"`` string,
     ``{`` object, digit or ``-`` number).
     """
-    doc = F.try_parse_json(F.col("msg_value"))
-    df = messages.withColumn("_doc", doc)
+    # Read as the only element of an array, so that text after the object counts as malformed.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    df = messages.withColumn("_doc", F.when(alone, F.try_variant_get(whole, "$[0]", "variant")))
     d = F.col("_doc")
     df = df.withColumns(
         {

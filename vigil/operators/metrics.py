@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vigil.functions.common import start_of_day
+
 AMOUNT_TYPE = "decimal(20,6)"
 METRIC_TYPE = "decimal(15,2)"
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -58,15 +60,13 @@ def within_dates(dates: DataFrame, column: str = "event_time") -> Column:
     days = sorted(r[0] for r in dates.select("date").distinct().collect() if r[0] is not None)
     ranges: list[list[dt.date]] = []
     for day in days:
-        if ranges and day == ranges[-1][1] + dt.timedelta(days=1):
+        if ranges and (day - ranges[-1][1]).days == 1:
             ranges[-1][1] = day
         else:
             ranges.append([day, day])
     cond = F.lit(False)
     for first, last in ranges:
-        start = dt.datetime.combine(first, dt.time())
-        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-        cond = cond | ((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
+        cond = cond | ((F.col(column) >= start_of_day(first)) & (F.col(column) < start_of_day(last, 1)))
     return cond
 
 
@@ -141,7 +141,7 @@ def user_retention(
     h1, h7, h30 = horizons
     scoped = events
     if since is not None:
-        scoped = events.filter(F.col("event_time") >= F.lit(dt.datetime.combine(since, dt.time())))
+        scoped = events.filter(F.col("event_time") >= start_of_day(since))
     signup = F.col("event_type") == "USER_CREATED"
 
     cohort_days = (
@@ -178,8 +178,7 @@ def upsert_metrics(
 
     Replaced rows keep their ``created_at`` and get ``updated_at = as_of``;
     new rows get both set to ``as_of``; rows not in ``rows`` stay as they
-    are. Rows whose values did not change keep their ``updated_at``, so a
-    rerun with nothing new changes nothing.
+    are.
     """
     value_cols = [c for c in rows.columns if c != key]
     if target is None:
@@ -188,18 +187,10 @@ def upsert_metrics(
     r = rows.alias("r")
     joined = t.join(r, F.col(f"t.{key}") == F.col(f"r.{key}"), "full_outer")
     has_new = F.col(f"r.{key}").isNotNull()
-    same = F.lit(True)
-    for c in value_cols:
-        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}"))
     out = [F.coalesce(F.col(f"r.{key}"), F.col(f"t.{key}")).alias(key)]
     out += [
         F.when(has_new, F.col(f"r.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in value_cols
     ]
     out.append(F.coalesce(F.col("t.created_at"), as_of).alias("created_at"))
-    out.append(
-        F.when(has_new & F.col(f"t.{key}").isNull(), as_of)
-        .when(has_new & ~same, as_of)
-        .otherwise(F.col("t.updated_at"))
-        .alias("updated_at")
-    )
+    out.append(F.when(has_new, as_of).otherwise(F.col("t.updated_at")).alias("updated_at"))
     return joined.select(*out)

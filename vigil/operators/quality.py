@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.common import stable_id, utc_iso
+from vigil.functions.common import instant, stable_id, utc_iso
 from vigil.functions.constants import (
     DEFAULT_SCHEMA_VERSION,
     NULL_RATE_FAILED_PCT,
@@ -143,7 +143,7 @@ def _null_counts() -> list[Column]:
 
 def _trailing_hour(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     return events.filter(
-        (F.col("ingested_at") > F.lit(as_of - HOUR)) & (F.col("ingested_at") <= F.lit(as_of))
+        (F.col("ingested_at") > instant(as_of - HOUR)) & (F.col("ingested_at") <= instant(as_of))
     )
 
 
@@ -167,7 +167,7 @@ def evaluation_hour(col: str = "ingested_at") -> Column:
 
 def _in_span(events: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
     return events.filter(
-        (F.col("ingested_at") > F.lit(first - HOUR)) & (F.col("ingested_at") <= F.lit(last))
+        (F.col("ingested_at") > instant(first - HOUR)) & (F.col("ingested_at") <= instant(last))
     )
 
 
@@ -265,7 +265,7 @@ def quality_alerts(
         numbers_json(F.struct("baseline_count", "current_count", "change_percent")),
         F.col("current_count"),
     )
-    at = F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     null_checks = _as_checks(
         rates.withColumns({"table_name": F.lit(RAW_EVENTS_TABLE), "checked_at": at}),
         "NULL_RATE",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vigil.operators.metrics import event_date, orders_with_amount
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, rsd: float = 0.008) -> DataFrame:
     """Distinct non-null users per UTC day of events (HyperLogLog++)."""
     return (
         events.groupBy(event_date().alias("event_date"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil import session
-from vigil.functions.common import arrival_order
+from vigil.functions.common import arrival_order, instant
 from vigil.functions.constants import RAW_EVENTS_TABLE
 from vigil.operators import (
     classifier,
@@ -35,7 +35,7 @@ from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, spread, tab
 from vigil.streaming.ingest import DEAD_LETTER_SCHEMA, IngestTables, ingest_batch, ingest_tables
 
 UTC = dt.timezone.utc
-# Evaluation times of the monitoring and metric jobs (UTC, naive = session zone).
+# Evaluation times of the monitoring and metric jobs (UTC).
 MONITOR_AS_OF = dt.datetime(2026, 12, 28, 12, 0, 0)
 COUNTS_AS_OF = dt.datetime(2026, 12, 29, 0, 0, 0)
 RETENTION_AS_OF = dt.date(2026, 12, 29)
@@ -51,7 +51,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp")
+    return instant(value)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -108,12 +108,14 @@ def _ingest(spark: SparkSession, data_dir: str) -> IngestTables:
 
 def ingest_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingestion; inserted rows are appended to the event table's new part."""
-    return spark.read.schema(SCHEMAS["event_log"]).parquet(_ingest(spark, data_dir).events)
+    tables = _ingest(spark, data_dir)
+    return tables.committed(spark, tables.events, SCHEMAS["event_log"])
 
 
 def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters batch ingestion appends for rejected messages."""
-    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(_ingest(spark, data_dir).dead_letters)
+    tables = _ingest(spark, data_dir)
+    return tables.committed(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
 
 
 def ingest_hourly_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     tables = _tables(spark, data_dir, f"{root}/ingest")
     tables.create(spark)
     ingest_batch(_t(spark, data_dir, "event_messages"), tables)
-    inserted = spark.read.schema(SCHEMAS["event_log"]).parquet(tables.events)
+    inserted = tables.committed(spark, tables.events, SCHEMAS["event_log"])
     combined = tables.event_table(spark)
     touched = inserted.select(metrics.event_date().alias("date")).distinct()
     scoped = combined.filter(metrics.within_dates(touched))
@@ -308,9 +310,12 @@ def schema_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift_history(_t(spark, data_dir, "event_log"), HISTORY_FIRST, HISTORY_LAST)
 
 
-def _alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime, root: str) -> DataFrame:
+def _alerts(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime, root: str, events: DataFrame | None = None
+) -> DataFrame:
+    """Alerts of one monitoring round over ``events`` (the stored event table by default)."""
     counts = _t(spark, data_dir, "count_snapshots")
-    events = _t(spark, data_dir, "event_log")
+    events = _t(spark, data_dir, "event_log") if events is None else events
     baselines = _baselines(spark, counts, _baseline_table(spark, data_dir))
     return quality.quality_alerts(
         quality.row_count_anomalies(counts, baselines),
@@ -561,17 +566,22 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = M
     session.prepare(spark)
     root = session.new_folder(spark, "nightly")
     refreshed = _refresh(spark, data_dir, f"{root}/metrics")
-    alerts = _alerts(spark, data_dir, as_of, root)
+    tables = _tables(spark, data_dir, f"{root}/metrics/ingest")
+    alerts = _alerts(spark, data_dir, as_of, root, tables.event_table(spark))
     snapshots.write(alerts, f"{root}/alerts")
     write_messages(quality.alert_messages(snapshots.read(spark, f"{root}/alerts")), f"{root}/checks_topic")
     snapshots.write(build_incidents(spark, data_dir), f"{root}/incidents")
     found = snapshots.read(spark, f"{root}/incidents")
     write_messages(incidents.incident_messages(found), f"{root}/incidents_topic")
     current = _t(spark, data_dir, "incident_store")
-    decoded = store.decode_incidents(_t(spark, data_dir, "incident_messages"))
+    # What the round detected arrives at the store after all earlier messages.
+    published = incidents.incident_messages(found).select(
+        F.lit(-1).alias("topic_partition"), F.monotonically_increasing_id().alias("msg_offset"),
+        "msg_key", "msg_value", F.current_timestamp().alias("arrived_at"))
+    decoded = store.decode_incidents(_t(spark, data_dir, "incident_messages").unionByName(published))
     snapshots.write(store.upsert_incidents(current, decoded).select(*store.STORE_COLUMNS), f"{root}/incident_store")
-    ingested = spark.read.schema(SCHEMAS["event_log"]).parquet(f"{root}/metrics/ingest/events")
-    dead = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(f"{root}/metrics/ingest/dead_letters")
+    ingested = tables.committed(spark, tables.events, SCHEMAS["event_log"])
+    dead = tables.committed(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
     steps = [
         ("events_inserted", ingested),
         ("dead_letters", dead),

@@ -14,11 +14,13 @@ table. Outputs live in one folder:
   each key, with its bucket, so keys stay remembered across batches and
   restarts.
 
-Replaying a micro-batch (after a crash, Spark re-runs the last uncommitted
-batch) changes nothing: ids already appended are skipped, a key claimed at
-the message's own position does not drop it, and dead letters are appended
-only for (partition, offset) pairs not yet written. Late events are never
-dropped: there is no watermark on event time.
+* ``commits/``      - ``(batch_id, attempt)`` of every finished batch.
+
+Every output row lies in the folder of the attempt that wrote it, and readers
+see only attempts that ``commits`` names, so a batch becomes visible as a
+whole with its one commit file. A batch that crashed half-way is simply run
+again; one that crashed after its commit is recognised by its id and not
+repeated. Late events are never dropped: there is no watermark on event time.
 """
 
 from __future__ import annotations
@@ -31,14 +33,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.common import arrival_order
+from vigil.functions.common import arrival_order, instant
 from vigil.operators.ingest import (
     BUCKET,
     dead_letters,
     id_bucket,
     inserted_events,
     mark_outcomes,
-    present_in,
 )
 from vigil.sources import snapshots
 from vigil.sources.tables import SCHEMAS
@@ -50,6 +51,8 @@ DEAD_LETTER_SCHEMA = (
 CLAIM_TYPE = "struct<a: timestamp, p: int, o: bigint>"
 CLAIM_SCHEMA = f"msg_key string, claimed_at {CLAIM_TYPE}, b int"
 ID_SCHEMA = "event_id string, b int"
+ATTEMPT = "attempt"
+COMMIT_SCHEMA = f"batch_id bigint, {ATTEMPT} string, outcomes string"
 # Bytes of stored events per index bucket; a bucket's ids and keys are a
 # small fraction of that, so each bucket folder stays a few tens of MB.
 BYTES_PER_BUCKET = 1 << 30
@@ -105,11 +108,21 @@ class IngestTables:
     def new_ids(self) -> str:
         return f"{self.root}/new_ids"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/commits"
+
+    def committed(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """Rows of one output that finished batches wrote."""
+        rows = spark.read.schema(f"{schema}, {ATTEMPT} string").parquet(path)
+        done = spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
+        return rows.join(done.select(ATTEMPT), ATTEMPT, "left_semi").drop(ATTEMPT)
+
     def create(self, spark: SparkSession) -> None:
         """Create the empty outputs and, if missing, the base table's index."""
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in (self.events, self.dead_letters, self.claimed_keys, self.new_ids):
+        for path in (self.events, self.dead_letters, self.claimed_keys, self.new_ids, self.commits):
             folder = jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(conf).mkdirs(folder)
         base = spark.read.schema(SCHEMAS["event_log"]).parquet(self.base_events)
@@ -127,19 +140,22 @@ class IngestTables:
         """The event table as stored now: base rows plus appended rows."""
         schema = SCHEMAS["event_log"]
         base = spark.read.schema(schema).parquet(self.base_events)
-        return base.unionByName(spark.read.schema(schema).parquet(self.events))
+        return base.unionByName(self.committed(spark, self.events, schema))
 
     def known_ids(self, spark: SparkSession) -> DataFrame:
         """Every stored event id, bucketed: base index plus this run's ids."""
         base = snapshots.read(spark, f"{self.index}/ids", ID_SCHEMA)
-        return base.unionByName(spark.read.schema(ID_SCHEMA).parquet(self.new_ids))
+        return base.unionByName(self.committed(spark, self.new_ids, ID_SCHEMA))
 
     def stored_keys(self, spark: SparkSession) -> DataFrame:
         """Taken keys, bucketed: stored keys (no position) plus claims."""
         base = snapshots.read(spark, f"{self.index}/keys", "msg_key string, b int").withColumn(
             "claimed_at", F.lit(None).cast(CLAIM_TYPE)
         )
-        claims = spark.read.schema(CLAIM_SCHEMA).parquet(self.claimed_keys)
+        # A finished batch came before any message of this one.
+        claims = self.committed(spark, self.claimed_keys, CLAIM_SCHEMA).withColumn(
+            "claimed_at", F.lit(None).cast(CLAIM_TYPE)
+        )
         return base.unionByName(claims)
 
 
@@ -155,57 +171,58 @@ def ingest_tables(spark: SparkSession, base_events: str, root: str, index_root:
     return IngestTables(base_events, root, f"{index_root}/{key}", index_buckets(size))
 
 
-def ingest_batch(batch: DataFrame, tables: IngestTables) -> DataFrame:
+def ingest_batch(batch: DataFrame, tables: IngestTables, batch_id: int = 0) -> DataFrame:
     """Ingest one batch of event messages; returns its per-message outcomes.
 
     Lookups of ids and keys go through the bucketed index, so a batch reads
     only the index buckets its messages fall in. The parsed messages and
-    the outcomes are written once as tables of the run (``batches/<id>/``)
-    and every output is a scan of the outcomes, so the JSON is parsed once
-    and a lost executor recomputes nothing upstream.
+    the outcomes are written once as tables of the attempt and every output is
+    a scan of the outcomes, so the JSON is parsed once and a lost executor
+    recomputes nothing upstream. A batch id that is committed already returns
+    its recorded outcomes and writes nothing.
     """
     spark = batch.sparkSession
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    work = f"{tables.root}/batches/{uuid.uuid4().hex}"
+    done = spark.read.schema(COMMIT_SCHEMA).parquet(tables.commits).filter(F.col("batch_id") == batch_id).first()
+    if done:
+        return spark.read.parquet(done["outcomes"])
+    attempt = uuid.uuid4().hex
+    work = f"{tables.root}/batches/{attempt}"
     steps = iter(range(1_000_000))
+    written: list[str] = []
 
     def as_table(df: DataFrame) -> DataFrame:
-        path = f"{work}/step-{next(steps)}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        written.append(f"{work}/step-{next(steps)}")
+        df.write.parquet(written[-1])
+        return spark.read.parquet(written[-1])
 
     outcomes = as_table(
         mark_outcomes(
             batch,
             tables.known_ids(spark),
             stored_keys=tables.stored_keys(spark),
-            ingested_at=F.lit(now).cast("timestamp"),
+            ingested_at=instant(dt.datetime.now(dt.timezone.utc)),
             materialize=as_table,
             buckets=tables.buckets,
         )
     )
 
-    written = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(tables.dead_letters)
-    dead_letters(outcomes).join(
-        written.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"], "left_anti"
-    ).write.mode("append").parquet(tables.dead_letters)
+    def put(rows: DataFrame, path: str) -> None:
+        rows.write.parquet(f"{path}/{ATTEMPT}={attempt}")
 
-    # A run's new ids and claims are appended as plain files that carry the
-    # bucket as a column: a few files per batch instead of one per touched
-    # bucket; lookups still join on (b, key).
+    # New ids and claims are plain files that carry the bucket as a column: a
+    # few files per batch instead of one per touched bucket.
     inserted = inserted_events(outcomes)
-    inserted.write.mode("append").parquet(tables.events)
-    inserted.select("event_id", id_bucket(F.col("event_id"), tables.buckets).alias(BUCKET)).write.mode(
-        "append"
-    ).parquet(tables.new_ids)
-
-    claims = outcomes.filter(
-        F.col("valid") & ~F.col("dropped") & F.col("msg_key").isNotNull()
-    ).select("msg_key", arrival_order().alias("claimed_at"))
-    known = spark.read.schema(CLAIM_SCHEMA).parquet(tables.claimed_keys)
-    fresh = claims.join(present_in(known, claims, "msg_key", tables.buckets).select("msg_key"), "msg_key", "left_anti")
-    fresh.withColumn(BUCKET, id_bucket(F.col("msg_key"), tables.buckets)).write.mode("append").parquet(
-        tables.claimed_keys
+    put(dead_letters(outcomes), tables.dead_letters)
+    put(inserted, tables.events)
+    put(inserted.select("event_id", id_bucket(F.col("event_id"), tables.buckets).alias(BUCKET)), tables.new_ids)
+    claims = outcomes.filter(F.col("valid") & ~F.col("dropped") & F.col("msg_key").isNotNull())
+    put(
+        claims.select("msg_key", arrival_order().alias("claimed_at"))
+        .withColumn(BUCKET, id_bucket(F.col("msg_key"), tables.buckets)),
+        tables.claimed_keys,
+    )
+    spark.createDataFrame([(batch_id, attempt, written[-1])], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        tables.commits
     )
     return outcomes
 
@@ -221,7 +238,7 @@ def start_ingest_stream(
     tables.create(spark)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, tables)
+        ingest_batch(batch, tables, batch_id)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

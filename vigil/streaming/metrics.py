@@ -39,7 +39,7 @@ def start_revenue_stream(
         snapshots.write(daily_revenue(tables.event_table(spark)), revenue_table)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        outcomes = ingest_batch(batch, tables)
+        outcomes = ingest_batch(batch, tables, batch_id)
         dates = outcomes.filter(F.col("outcome").isin("inserted", "skipped")).select(
             F.to_date("event_time").alias("date")
         )
