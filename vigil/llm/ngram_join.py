@@ -43,7 +43,8 @@ PARTS = 64
 HEADS = 6
 MAX_LEVEL = 4
 GROUP_ROWS = 256
-FILTER_BITS = 1 << 23
+#: Sizes of the filters for documents (1 MB) and shingles (8 MB).
+DOC_BITS, SHINGLE_BITS = 1 << 23, 1 << 26
 
 
 class _WordHashes(dict):
@@ -159,6 +160,20 @@ def profiles(docs: DataFrame) -> DataFrame:
         profile, "doc_id bigint, n bigint, key bigint, level int, heads array<bigint>, prefix array<bigint>")
 
 
+def bit_filter(slots: DataFrame, size: int) -> np.ndarray:
+    """Bytes with a bit set for every ``slot`` below ``size`` that occurs.
+
+    Spark's bitmaps count from 1 and hold 32,768 bits each, so what reaches
+    the driver has a fixed size.
+    """
+    bitmaps = slots.select((F.col("slot") + 1).alias("s")).groupBy(F.bitmap_bucket_number("s").alias("b")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("bits")).collect()
+    table = np.zeros((size // 32_768, 4_096), dtype=np.uint8)
+    for row in bitmaps:
+        table[row["b"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
 def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` found among ``pairs`` (``key`` to compare with ``pivot``).
 
@@ -171,15 +186,9 @@ def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     pivots = sizes.select(F.col("pivot").alias("key"), "pivot",
                           F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(0).alias("turn"))
     wanted = keep(placed.unionAll(pivots).join(nodes, "key"), "comparisons")
-    # A filter of fixed size (1 MB) spares most other documents the shuffle.
-    # Spark's bitmaps count from 1 and hold 32,768 bits each.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bitmaps = wanted.select((slot + 1).alias("s")).groupBy(F.bitmap_bucket_number("s").alias("b")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("bits")).collect()
-    table = np.zeros((FILTER_BITS // 32_768, 4_096), dtype=np.uint8)
-    for row in bitmaps:
-        table[row["b"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(table.ravel())
+    # The filter spares most other documents the shuffle.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_BITS))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(wanted.select(slot.alias("slot")), DOC_BITS))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value, bitorder="little").astype(bool)
@@ -225,14 +234,40 @@ def near_pivots(profile: DataFrame) -> DataFrame:
     )
 
 
+def shared_places(profile: DataFrame) -> DataFrame:
+    """``key``, ``n``, ``level``, place ``at`` and ``token`` of prefix shingles that other keys may have too.
+
+    Most shingles occur once. Only their counts are shuffled; a filter of fixed
+    size then finds the others' places where the prefixes are.
+    """
+    prefixes = profile.where("prefix is not null").select("key", "n", "level", "prefix")
+    repeated = prefixes.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1")
+    shared = profile.sparkSession.sparkContext.broadcast(
+        bit_filter(repeated.select(F.pmod("token", F.lit(SHINGLE_BITS)).alias("slot")), SHINGLE_BITS))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            tokens = batch.column(3).flatten().to_numpy()
+            lengths = batch.column(3).value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(batch)), lengths)
+            at = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            slot = tokens & (SHINGLE_BITS - 1)
+            hit = np.flatnonzero(known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            rows = batch.select(["key", "n", "level"]).take(pa.array(row[hit]))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(at[hit], pa.int32()), pa.array(tokens[hit])], ["key", "n", "level", "at", "token"])
+
+    return prefixes.mapInArrow(places, "key bigint, n bigint, level int, at int, token bigint")
+
+
 def remaining_pairs(profile: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of keys of different groups that may still link."""
-    known = profile.where("prefix is not null").join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "n", "level", F.coalesce("component", "key").alias("c"), "prefix")
-    places = known.select("key", "n", "level", "c", F.posexplode("prefix").alias("at", "token"))
+    places = keep(shared_places(profile).join(groups, F.col("key") == F.col("node"), "left").select(
+        "key", "n", "level", "at", "token", F.coalesce("component", "key").alias("c")), "shared-places")
     mixed = keep(places.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high"))
                  .where("low < high").select("token"), "mixed-shingles")
-    held = keep(places.join(mixed, "token"), "mixed-places")
+    held = places.join(mixed, "token")
     x, y = held.alias("x"), held.alias("y")
     return (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.key") < F.col("y.key"))
