@@ -176,41 +176,34 @@ def _groups(spark, d):
     return incidents.group_failures(incidents.decode_checks(spark.read.parquet(os.path.join(d, "check_messages.parquet"))))
 
 
-def test_model_calls_fall_back_per_field(spark, sf0001):
-    """A provider that answers and one that fails on the cause only."""
-    groups = _groups(spark, sf0001)
-    built = incidents.build_incidents(groups)
-    prompts = enrich.diagnosis_prompts(groups).join(
-        built.select("table_name", "check_type", "group_no", "incident_id"),
-        ["table_name", "check_type", "group_no"],
-    )
-
-    # made-up provider replies, in the shape of a chat-completion response
-    def answering(kind, texts):
+def test_model_calls_fall_back_per_field_and_build_on_each_other(spark, sf0001):
+    """A made-up service that fails on one incident's cause and answers the rest."""
+    store = spark.read.parquet(os.path.join(sf0001, "incident_store.parquet")).orderBy("incident_id").limit(20).coalesce(1)
+    store = store.withColumn("affected_components", F.concat(F.col("incident_id"), F.lit(",NULL_RATE")))
+    stored = {r.incident_id: r for r in store.collect()}
+    bad = min(stored)
+
+    def service(kind, prompts):
+        if kind == "root_cause" and any(bad in p for p in prompts):
+            raise RuntimeError("timeout")
         content = {
             "classification": "Category: schema_compatibility_issue",
-            "root_cause": "A producer changed its schema.",
+            "root_cause": " A producer changed its schema. ",
             "remediation": "1. Pin the producer schema version\n2) Replay the failed partitions",
         }[kind]
-        return [json.dumps({"choices": [{"message": {"content": content}}]})] * len(texts)
+        return [json.dumps({"choices": [{"message": {"content": content}}]})] * len(prompts)
 
-    def failing_on_cause(kind, texts):
-        if kind == "root_cause":
-            raise RuntimeError("timeout")
-        return answering(kind, texts)
-
-    replies = enrich.request_completions(prompts, {"model_x": failing_on_cause})
-    rows = replies.collect()
-    assert {r.call_kind for r in rows} == {"classification", "root_cause", "remediation"}
-    assert all(r.response_json is None for r in rows if r.call_kind == "root_cause")
-    out = enrich.enrich_incidents(built, replies, ["model_x"]).collect()
-    rules = {r.incident_id: r for r in built.collect()}
-    assert len(out) == len(rules) > 0
+    out = enrich.enrich_incidents(store, enrich.live_answers("model_x", service)).collect()
+    assert len(out) == len(stored) == 20
     for r in out:
-        assert r.classification == "SCHEMA_COMPATIBILITY_ISSUE"
-        assert r.root_cause_explanation == rules[r.incident_id].root_cause_explanation
-        assert r.recommended_remediations == ["Pin the producer schema version", "Replay the failed partitions"]
-        assert json.loads(r.metadata_json)["ai_provider"] == "model_x"
+        failed = r.incident_id == bad
+        assert r.provider == "model_x"
+        assert r.classification == "SCHEMA_COMPATIBILITY_ISSUE" and r.classification in r.cause_prompt
+        assert r.model_cause == (None if failed else "A producer changed its schema.")
+        assert r.root_cause_explanation == (stored[bad].root_cause_explanation if failed else r.model_cause)
+        assert r.classification in r.steps_prompt and r.root_cause_explanation in r.steps_prompt
+        assert r.recommended_remediations == r.model_steps == [
+            "Pin the producer schema version", "Replay the failed partitions"]
 
 
 def test_classifier_beats_majority_on_held_out_rows(spark, sf001):
@@ -237,13 +230,17 @@ def test_nightly_round_counts_match_its_steps(spark, sf001):
     assert steps["metric_dates_refreshed"] == jobs.refresh_daily_metrics(spark, sf001).count()
 
 
-def test_enrichment_keeps_one_row_per_incident_with_rule_fallback(spark, sf001):
-    built = {r.incident_id: r for r in jobs.build_incidents(spark, sf001).collect()}
-    enriched = jobs.enrich_incidents_with_models(spark, sf001).collect()
-    assert len(enriched) == len(built)
-    replied = {r["incident_id"] for r in ref.rows(sf001, "model_replies")}
-    for r in enriched:
-        if r.incident_id not in replied:
-            assert r.classification == built[r.incident_id].classification
-            assert r.recommended_remediations == built[r.incident_id].recommended_remediations
-            assert json.loads(r.metadata_json)["ai_provider"] == "rules"
+def test_recorded_replies_fill_the_fields_of_stored_incidents(spark, sf001):
+    stored = {r["incident_id"]: r for r in ref.rows(sf001, "incident_store")}
+    spoke = defaultdict(set)
+    for r in ref.rows(sf001, "model_replies"):
+        spoke[r["incident_id"]].add(r["provider"])
+    out = jobs.enrich_incidents_with_models(spark, sf001).collect()
+    assert {r.incident_id for r in out} == set(stored) and len(out) == len(stored)
+    assert sum(r.model_cause is not None for r in out) > 0 and sum(r.model_steps is not None for r in out) > 0
+    for r in out:
+        assert r.provider == min(spoke[r.incident_id], default="rules")
+        assert r.classification and r.root_cause_explanation and r.recommended_remediations
+        if r.provider == "rules":
+            assert r.classification == (stored[r.incident_id]["classification"] or r.classification)
+            assert r.model_cause is None and r.model_steps is None

@@ -9,6 +9,7 @@ import pytest
 
 import bruteforce as ref
 from datasets import data_root
+from vigil.operators import lineage
 from vigil.plans import jobs
 
 
@@ -95,3 +96,14 @@ def test_refresh_lineage_graph_is_idempotent(spark, case):
     got = {tuple(r) for r in jobs.refresh_lineage_graph(spark, d).collect()}
     expected = {(e["src_label"], e["src_name"], e["rel"], e["dst_label"], e["dst_name"]) for e in edges}
     assert got == expected
+
+
+def test_depth_limit_gives_the_near_part_of_the_full_walk(spark):
+    flow = [("j1", "a", "b"), ("j2", "b", "c"), ("j3", "c", "a"), ("j4", "c", "d")]
+    rows = [("Job", job, rel, "Table", table) for job, read, written in flow
+            for rel, table in (("READS_FROM", read), ("WRITES_TO", written))]
+    edges = spark.createDataFrame(rows, lineage.EDGE_COLUMNS)
+    full = {tuple(r) for r in lineage.impact_analysis(edges, "a").collect()}
+    for limit in range(6):
+        near = {tuple(r) for r in lineage.impact_analysis(edges, "a", limit).collect()}
+        assert near == {r for r in full if r[2] <= limit}

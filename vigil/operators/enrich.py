@@ -1,12 +1,10 @@
 """Model-assisted diagnosis: prompts, replies and per-field fallback to rules.
 
-External text models can be asked, per incident, for a classification, a
-likely cause and remediation steps. Calling them is a batch job of its own
-(``request_completions``, Arrow batches through ``mapInPandas``) whose raw
-replies are persisted as a replies table: calls are slow, may repeat on a
-task retry and are not deterministic, so everything downstream reads the
-persisted replies. ``enrich_incidents`` then picks, field by field, the
-preferred provider's usable answer, else another provider's, else the rule.
+Text models are asked, per incident, for a classification, then for a cause
+given that classification, then for remediation steps given both. Who answers
+is a function of the caller's: ``live_answers`` calls a model service,
+``recorded_answers`` reads replies that were stored before. A question without
+a usable answer falls back for its own field only.
 """
 
 from __future__ import annotations
@@ -16,11 +14,16 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.common import is_blank, stable_id, utc_iso, ws_trim
-from vigil.functions.constants import CLASSIFICATION_BY_CHECK_TYPE, UNKNOWN_CLASSIFICATION
+from vigil import session
+from vigil.functions.common import is_blank, utc_iso, ws_trim
+from vigil.functions.constants import (
+    CHECK_TYPES, CLASSIFICATION_BY_CHECK_TYPE, RULES_PROVIDER, UNKNOWN_CLASSIFICATION,
+)
+from vigil.operators.incidents import classification_of, remediations_of, root_cause_of
+from vigil.operators.store import incident_tables
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need only pandas and pyspark, not this package.
@@ -155,125 +158,122 @@ def diagnosis_prompts(groups: DataFrame) -> DataFrame:
     )
 
 
+#: ``provider(kind, prompts)`` returns one response body per prompt, null on failure.
 Provider = Callable[[str, pd.Series], pd.Series]
+#: ``ask(kind, questions)`` takes ``incident_id, prompt`` and returns ``incident_id,
+#: provider, answer``, at most one row per incident; ``answer`` may be null.
+Ask = Callable[[str, DataFrame], DataFrame]
 
 
-def request_completions(
-    prompts: DataFrame, providers: dict[str, Provider], max_attempts: int = 3
-) -> DataFrame:
-    """Ask every provider for all three answers of each incident, in Arrow batches.
+def usable(kind: str, text: Column) -> Column:
+    """The reply's text if it answers that kind of question, else null."""
+    content = clean_label(text) if kind == "classification" else ws_trim(text)
+    return F.when(~is_blank(text) & (content != ""), text)
 
-    ``prompts`` has ``incident_id`` and the three prompt columns. Each
-    provider is called as ``provider(call_kind, prompts) -> replies`` on a
-    whole batch and returns response bodies (JSON text, or null on
-    failure); a failing call is retried up to ``max_attempts`` times, then
-    recorded as null. Returns the replies table shape.
+
+def live_answers(name: str, provider: Provider, max_attempts: int = 3) -> Ask:
+    """Answers from a model service, asked in Arrow batches.
+
+    A batch that fails ``max_attempts`` times is halved until the prompts that
+    fail stand alone; only those stay without an answer. Answers are written
+    once and read back, so later steps do not call the service again.
     """
-    schema = (
-        "reply_id string, incident_id string, call_kind string, provider string, "
-        "response_json string, replied_at timestamp"
-    )
-    items = list(providers.items())
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, provider in items:
-                for kind in CALL_KINDS:
-                    prompts_col = batch[f"{kind}_prompt"]
-                    replies = None
-                    for _ in range(max_attempts):
-                        try:
-                            replies = pd.Series(provider(kind, prompts_col), index=batch.index)
-                            break
-                        except Exception:
-                            replies = None
-                    if replies is None:
-                        replies = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-                    yield pd.DataFrame(
-                        {
-                            "reply_id": None,
-                            "incident_id": batch["incident_id"],
-                            "call_kind": kind,
-                            "provider": name,
-                            "response_json": replies.astype(object),
-                            "replied_at": pd.Timestamp.now(tz="UTC"),
-                        }
-                    )
-
-    cols = ["incident_id", *[f"{k}_prompt" for k in CALL_KINDS]]
-    out = prompts.select(*cols).mapInPandas(call, schema)
-    return out.withColumn(
-        "reply_id", stable_id(F.col("incident_id"), F.col("call_kind"), F.col("provider"))
+
+    def attempt(kind: str, prompts: pd.Series) -> list[str | None]:
+        for _ in range(max_attempts):
+            try:
+                return list(provider(kind, prompts))
+            except Exception:
+                continue
+        if len(prompts) < 2:
+            return [None] * len(prompts)
+        half = len(prompts) // 2
+        return attempt(kind, prompts[:half]) + attempt(kind, prompts[half:])
+
+    def ask(kind: str, questions: DataFrame) -> DataFrame:
+        def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                replies = pd.Series(attempt(kind, batch["prompt"]), dtype=object)
+                yield pd.DataFrame({"incident_id": batch["incident_id"].to_numpy(), "response_json": replies})
+
+        spark = questions.sparkSession
+        folder = session.new_folder(spark, f"answers-{kind}")
+        replies = questions.select("incident_id", "prompt").mapInPandas(call, "incident_id string, response_json string")
+        replies.select("incident_id", reply_text(F.col("response_json")).alias("answer")).write.parquet(folder)
+        answers = spark.read.parquet(folder)
+        return answers.where("answer is not null").select("incident_id", F.lit(name).alias("provider"), "answer")
+
+    return ask
+
+
+def recorded_answers(replies: DataFrame, prefer: tuple[str, ...]) -> Ask:
+    """Answers from stored replies, which stand in for calls to a service.
+
+    The first provider in ``prefer`` with any reply about an incident speaks
+    for it; its latest usable reply of each kind is the answer.
+    """
+    place = F.array_position(F.array(*[F.lit(p) for p in prefer]), F.col("provider"))
+    text, time = F.col("text"), F.struct("replied_at", "reply_id")
+    latest = [
+        F.max_by("text", F.when((F.col("call_kind") == kind) & usable(kind, text).isNotNull(), time)).alias(kind)
+        for kind in CALL_KINDS
+    ]
+    answers = (
+        replies.where(F.col("provider").isin(*prefer))
+        .withColumn("text", reply_text(F.col("response_json")))
+        .groupBy("incident_id", "provider").agg(*latest)
+        .groupBy("incident_id").agg(F.min_by(F.struct("provider", *CALL_KINDS), place).alias("said"))
     )
 
+    def ask(kind: str, questions: DataFrame) -> DataFrame:
+        return questions.select("incident_id").join(answers, "incident_id").select(
+            "incident_id", F.col("said.provider").alias("provider"), F.col(f"said.{kind}").alias("answer"))
+
+    return ask
 
-def enrich_incidents(
-    incidents: DataFrame, replies: DataFrame, prefer: list[str] | None = None
-) -> DataFrame:
-    """Fill classification, cause and steps from model replies, per field.
 
-    For each field the first provider in ``prefer`` (then any other, by
-    name) with a usable answer wins; an empty, failed or missing answer
-    falls back to the incident's rule-based value. ``ai_provider`` in the
-    metadata names the provider that answered the classification, or
-    ``rules``. Replies are aggregated per (incident, kind) before joining, so
-    each incident joins at most one row per field.
+def enrich_incidents(incidents: DataFrame, ask: Ask) -> DataFrame:
+    """One row per stored incident, diagnosed by models where they answer.
+
+    Each field is the model's answer, else what the store holds, else the
+    rule's. ``provider`` names who was asked with success, or ``rules``.
     """
-    prefer = prefer or []
-    rank = F.coalesce(
-        F.array_position(F.array(*[F.lit(p) for p in prefer]), F.col("provider")).cast("int")
-        if prefer
-        else F.lit(None).cast("int"),
-        F.lit(len(prefer) + 1),
-    )
-    text = reply_text(F.col("response_json"))
-    usable = replies.withColumn("_text", text).filter(
-        F.col("_text").isNotNull() & ~is_blank(F.col("_text"))
-    )
-    best = (
-        usable.withColumn("_rank", F.struct(rank.alias("r"), F.col("provider")))
-        .groupBy("incident_id", "call_kind")
-        .agg(F.min_by(F.struct("provider", "_text"), F.col("_rank")).alias("_best"))
-    )
-    pivot = best.groupBy("incident_id").agg(
-        *[
-            F.max(F.when(F.col("call_kind") == k, F.col("_best"))).alias(f"_{k}")
-            for k in CALL_KINDS
-        ]
-    )
-    j = incidents.join(pivot, "incident_id", "left")
-    label = clean_label(F.col("_classification._text"))
-    steps = parse_steps(F.col("_remediation._text"))
-    cause = ws_trim(F.col("_root_cause._text"))
-    provider = F.coalesce(F.col("_classification.provider"), F.lit("rules"))
-    metadata = F.to_json(
-        F.struct(
-            F.get_json_object("metadata_json", "$.check_count").cast("int").alias("check_count"),
-            F.get_json_object("metadata_json", "$.first_check_time").alias("first_check_time"),
-            F.get_json_object("metadata_json", "$.last_check_time").alias("last_check_time"),
-            provider.alias("ai_provider"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
-    return j.select(
-        *[c for c in incidents.columns if c not in (
-            "classification", "root_cause_explanation", "recommended_remediations", "metadata_json"
-        )],
-        F.coalesce(F.nullif(label, F.lit("")), F.col("classification")).alias("classification"),
-        F.coalesce(F.nullif(cause, F.lit("")), F.col("root_cause_explanation")).alias(
-            "root_cause_explanation"
-        ),
-        F.coalesce(steps, F.col("recommended_remediations")).alias("recommended_remediations"),
-        metadata.alias("metadata_json"),
-        F.col("_classification.provider").alias("classification_source"),
-        F.col("_root_cause.provider").alias("root_cause_source"),
-        F.col("_remediation.provider").alias("remediation_source"),
-    )
 
+    def asked(df: DataFrame, kind: str, prompt: Column) -> DataFrame:
+        answers = ask(kind, df.select("incident_id", prompt.alias("prompt"))).select(
+            "incident_id", F.col("provider").alias(f"_{kind}_by"), usable(kind, F.col("answer")).alias(f"_{kind}"))
+        return df.withColumn(f"_{kind}_prompt", prompt).join(answers, "incident_id", "left")
+
+    stored = lambda name: F.nullif(F.col(name), F.lit(""))
+    parts = F.split("affected_components", ",")
+    known = F.get(F.filter(parts, lambda part: part.isin(*CHECK_TYPES)), F.lit(0))
+    about = F.concat(F.lit("Repeated data-quality checks failed on: "), F.coalesce("affected_components", F.lit("unknown")))
+    classes = ", ".join([*CLASSIFICATION_BY_CHECK_TYPE.values(), UNKNOWN_CLASSIFICATION])
 
-def latest_replies(replies: DataFrame) -> DataFrame:
-    """The newest reply per (incident, kind, provider)."""
-    w = Window.partitionBy("incident_id", "call_kind", "provider").orderBy(
-        F.col("replied_at").desc(), F.col("reply_id").desc()
+    first = asked(incidents, "classification", F.concat(about, F.lit(f"\nAnswer with one category of: {classes}.")))
+    label = F.coalesce(clean_label(F.col("_classification")), stored("classification"), classification_of(known))
+    first = first.withColumn("classification", label)
+
+    about = F.concat(about, F.lit("\nCategory: "), F.col("classification"))
+    second = asked(first, "root_cause", F.concat(about, F.lit("\nWhat is the most likely cause? Use one or two sentences.")))
+    table = F.get(incident_tables(F.col("affected_components")), F.lit(0))
+    cause = F.coalesce(
+        ws_trim(F.col("_root_cause")), stored("root_cause_explanation"), root_cause_of(F.col("classification"), table))
+    second = second.withColumn("root_cause_explanation", cause)
+
+    about = F.concat(about, F.lit("\nCause: "), F.col("root_cause_explanation"))
+    third = asked(second, "remediation", F.concat(about, F.lit("\nList three steps that repair it, one per line.")))
+    steps = parse_steps(F.col("_remediation"))
+    return third.select(
+        "incident_id",
+        F.coalesce(*[f"_{kind}_by" for kind in CALL_KINDS], F.lit(RULES_PROVIDER)).alias("provider"),
+        "classification",
+        ws_trim(F.col("_root_cause")).alias("model_cause"),
+        steps.alias("model_steps"),
+        "root_cause_explanation",
+        F.coalesce(
+            steps, F.split(stored("recommended_remediations"), ";"), remediations_of(F.col("classification")),
+        ).alias("recommended_remediations"),
+        F.col("_root_cause_prompt").alias("cause_prompt"),
+        F.col("_remediation_prompt").alias("steps_prompt"),
     )
-    return replies.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.common import arrival_order, iso_instant
 from vigil.functions.constants import DEFAULT_SCHEMA_VERSION, EVENT_TYPES
-from vigil.sources.tables import EVENT_COLUMNS, spread
+from vigil.sources.tables import EVENT_COLUMNS
 
 MISSING_FIELDS = "Missing required fields"
 # Latest instant a timestamp may name, as epoch seconds (year 9999).
@@ -170,7 +170,7 @@ def validated_messages(
     short when a task is retried. ``materialize`` may instead write the
     parsed messages as a table and read it back.
     """
-    return materialize(validate_events(parse_events(spread(messages))))
+    return materialize(validate_events(parse_events(messages)))
 
 
 def normalize_events(valid: DataFrame, ingested_at: Column | None = None) -> DataFrame:

@@ -18,8 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.common import start_of_day
@@ -194,3 +193,29 @@ def upsert_metrics(
     out.append(F.coalesce(F.col("t.created_at"), as_of).alias("created_at"))
     out.append(F.when(has_new, as_of).otherwise(F.col("t.updated_at")).alias("updated_at"))
     return joined.select(*out)
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits: a user's events with no pause of more than ``gap_minutes`` between them.
+
+    Events of one time slot as long as the gap always belong together, so they
+    are summed first. The window then sees a user's active slots, however many
+    events the user has.
+    """
+    gap = F.lit(gap_minutes * 60_000_000).cast("bigint")
+    at = F.unix_micros("event_time")
+    counts = {"view_count": "PRODUCT_VIEWED", "order_count": "ORDER_PLACED", "payment_count": "PAYMENT_PROCESSED"}
+    spent = F.when(F.col("event_type") == "ORDER_PLACED", order_amount(F.col("properties_json")))
+    slots = events.where("user_id is not null").groupBy("user_id", (at - F.pmod(at, gap)).alias("slot")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count("*").alias("event_count"),
+        *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in counts.items()],
+        F.sum(spent).alias("revenue"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))
+    visits = slots.withColumn("_new", F.when(pause > gap, 1).otherwise(0)).withColumn("_visit", F.sum("_new").over(in_order))
+    return visits.groupBy("user_id", "_visit").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[F.sum(name).alias(name) for name in ("event_count", *counts)],
+        F.round(F.coalesce(F.sum("revenue"), F.lit(0)), 2).cast("decimal(15,2)").alias("revenue"),
+    ).drop("_visit")

@@ -31,7 +31,7 @@ from vigil.operators import (
 )
 from vigil.sources import snapshots
 from vigil.sources.messages import write_messages
-from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, spread, table_path
+from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, table_path
 from vigil.streaming.ingest import DEAD_LETTER_SCHEMA, IngestTables, ingest_batch, ingest_tables
 
 UTC = dt.timezone.utc
@@ -57,12 +57,12 @@ def _ts(value: dt.datetime) -> F.Column:
 # ---------------------------------------------------------------- ingestion
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ingest.parse_events(spread(_t(spark, data_dir, "event_messages")))
+    parsed = ingest.parse_events(_t(spark, data_dir, "event_messages"))
     return parsed.select("topic_partition", "msg_offset", "msg_key", "parsed", *ingest.PARSED_FIELDS)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = ingest.validate_events(ingest.parse_events(spread(_t(spark, data_dir, "event_messages"))))
+    v = ingest.validate_events(ingest.parse_events(_t(spark, data_dir, "event_messages")))
     return v.select("topic_partition", "msg_offset", "valid", "reason")
 
 
@@ -152,6 +152,11 @@ def user_retention_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.user_retention(_t(spark, data_dir, "event_log"))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits, with what each viewed, ordered and spent."""
+    return metrics.user_sessions(_t(spark, data_dir, "event_log"))
+
+
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _t(spark, data_dir, "event_log")
     lag_us = F.unix_micros("ingested_at") - F.unix_micros("event_time")
@@ -180,11 +185,15 @@ def event_type_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the event table partitioned by ``event_date`` as a new snapshot."""
+    """Rewrite the event table partitioned by ``event_date``.
+
+    Each event table has one such layout; readers see the old one until the new one is complete.
+    """
     events = _t(spark, data_dir, "event_log").withColumn("event_date", metrics.event_date())
-    target = session.new_folder(spark, "event_table_by_date")
-    # no shuffle: each task sorts its split by date and writes one file per date
-    snapshots.write(events.sortWithinPartitions("event_date"), target, partition_by=["event_date"])
+    source = hashlib.sha256(table_path(data_dir, "event_log").encode()).hexdigest()[:16]
+    target = f"{session.work_root(spark)}/event_table_by_date/{source}"
+    # Few files per date; a date with very many events is split.
+    snapshots.write(events.hint("rebalance", "event_date"), target, partition_by=["event_date"])
     return snapshots.read(spark, target, SCHEMAS["event_log"] + ", event_date date")
 
 
@@ -494,10 +503,9 @@ def model_vs_rules_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_incidents_with_models(
     spark: SparkSession, data_dir: str, prefer: tuple[str, ...] = ("provider_a", "provider_b")
 ) -> DataFrame:
-    """Rule incidents from the checks topic, enriched from recorded model replies."""
-    built = incidents.build_incidents(_groups(spark, data_dir))
-    replies = enrich.latest_replies(_t(spark, data_dir, "model_replies"))
-    return enrich.enrich_incidents(built, replies, list(prefer))
+    """Stored incidents, diagnosed by the recorded replies of text models."""
+    replies = enrich.recorded_answers(_t(spark, data_dir, "model_replies"), prefer)
+    return enrich.enrich_incidents(_t(spark, data_dir, "incident_store"), replies)
 
 
 def train_incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

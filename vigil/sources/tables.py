@@ -59,16 +59,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table of a data folder with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than cores over all cores.
-
-    Worth it only before CPU-heavy row work (JSON parsing): a few large
-    files otherwise parse in a few tasks. Inputs with enough partitions,
-    as any large table has, are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -181,10 +181,11 @@ def start_detection_stream(
         incidents = build_incidents(groups_from_rows(batch))
         stored = spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(incidents_path)
         new = incidents.join(stored.select("incident_id"), "incident_id", "left_anti").persist()
+        # Publish first: a batch cut off in between is published again, never lost.
+        write_messages(incident_messages(new), topic_path)
         new.select(*[f.split()[0] for f in INCIDENT_TABLE_SCHEMA.split(", ")]).write.mode(
             "append"
         ).parquet(incidents_path)
-        write_messages(incident_messages(new), topic_path)
         new.unpersist()
 
     return (
