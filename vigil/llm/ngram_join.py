@@ -9,12 +9,13 @@ shingles is 0.75 or more; a group is what links connect.
    least one shingle of their shortest sufficient prefixes, and ``l`` shingles
    when both prefixes are ``l - 1`` longer. A document whose prefix promises
    many candidates gets a longer one and asks for more shared shingles.
-3. Equal sets are one node from here on. Each node is compared with the
-   node it shares most of a few prefix shingles with; large groups of near
-   copies fall together at linear cost.
+3. Equal sets are one node from here on. Each node is brought together with
+   the node that has most of its smallest shingle hashes, and with others
+   there; large groups of near copies fall together at linear cost.
 4. Nodes of different groups that share enough prefix shingles, and whose
    places in both sets still allow the needed overlap, are compared too.
-   After that no link between two groups can be missing.
+   After that no link between two groups can be missing. Each place knows the
+   shingles before it, so a pair is listed for its first shared shingles only.
 
 Null texts, and texts without words, have an empty set and link with nothing.
 Texts of fewer than five words have one shingle, the whole sequence.
@@ -40,8 +41,12 @@ WORDS = 5
 NUMERATOR, DENOMINATOR = 3, 4
 SLOTS = 1 << 20
 PARTS = 64
-HEADS = 6
-MAX_LEVEL = 4
+#: Smallest shingle hashes of a set; near copies share most of them.
+HEADS = 12
+#: Shared prefix shingles asked for: of a document with usual shingles, and at most.
+LEVEL, MAX_LEVEL = 3, 6
+#: Preceding shingles that each place in a prefix knows.
+BEFORE = 10
 GROUP_ROWS = 256
 #: Sizes of the filters for documents (1 MB) and shingles (8 MB).
 DOC_BITS, SHINGLE_BITS = 1 << 23, 1 << 26
@@ -124,7 +129,7 @@ def prefix(found: np.ndarray, excess: np.ndarray) -> tuple[int, np.ndarray]:
     order = np.argsort(rarity, kind="stable")
     shortest = n - needed(n) + 1
     cost = float(np.exp2(rarity[order[:shortest]]).mean())  # candidates expected per shingle
-    level = min(1 + int(math.log2(cost) / 2), MAX_LEVEL, needed(n))
+    level = min(LEVEL + int(math.log2(cost) / 2), MAX_LEVEL, needed(n))
     return level, found[order[:shortest + level - 1]]
 
 
@@ -149,8 +154,7 @@ def profiles(docs: DataFrame) -> DataFrame:
                         continue
                     seen.add(key)
                     level, start = prefix(found, shared.value)
-                    heads = np.sort(start)[:HEADS]
-                    out.append((len(found), key, level, heads.view(np.int64), start.view(np.int64)))
+                    out.append((len(found), key, level, found[:HEADS].view(np.int64), start.view(np.int64)))
                 types = [pa.int64(), pa.int64(), pa.int32(), numbers, numbers]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), *(pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True))],
@@ -174,17 +178,24 @@ def bit_filter(slots: DataFrame, size: int) -> np.ndarray:
     return table.ravel()
 
 
-def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, among: bool = False) -> DataFrame:
     """Links ``a``, ``b`` found among ``pairs`` (``key`` to compare with ``pivot``).
 
     Texts of the documents that stand for the keys are brought together with
-    their pivot's, in groups of about ``GROUP_ROWS``; a popular pivot has many groups.
+    their pivot's, in groups of about ``GROUP_ROWS``; a popular pivot has many
+    groups. With ``among``, keys of a group are compared with each other too,
+    and those of a popular pivot are dealt out twice, so that groups connect.
     """
     sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("salts"))
+    salt = lambda deal: F.pmod(F.xxhash64("key", F.lit(deal)), F.col("salts")).cast("int") + deal * F.col("salts")
+    twice = F.lit(among) & (F.col("salts") > 1)
     placed = pairs.join(sizes, "pivot").select(
-        "key", "pivot", F.pmod(F.xxhash64("key"), F.col("salts")).cast("int").alias("salt"), F.lit(1).alias("turn"))
-    pivots = sizes.select(F.col("pivot").alias("key"), "pivot",
-                          F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(0).alias("turn"))
+        "key", "pivot", F.explode(F.when(twice, F.array(salt(0), salt(1))).otherwise(F.array(salt(0)))).alias("salt"),
+        F.lit(1).alias("turn"))
+    pivots = sizes.select(
+        F.col("pivot").alias("key"), "pivot",
+        F.explode(F.sequence(F.lit(0), F.when(twice, 2 * F.col("salts")).otherwise(F.col("salts")) - 1)).alias("salt"),
+        F.lit(0).alias("turn"))
     wanted = keep(placed.unionAll(pivots).join(nodes, "key"), "comparisons")
     # The filter spares most other documents the shuffle.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_BITS))
@@ -198,25 +209,28 @@ def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(likely, "doc_id bigint, text string")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, heads = None, []
+        group, heads, joined = None, [], []
         for batch in batches:
             links = []
             rows = zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)
             for (pivot, salt, key), text in zip(rows, batch.column(3), strict=True):
                 found = shingles(text.as_py())
                 if group != (pivot, salt):
-                    group, heads = (pivot, salt), []
-                # The pivot is the first head. Who links with no head becomes one.
-                for other, own in heads:
+                    # Documents that others are compared with, and the part that each belongs to.
+                    group, heads, joined = (pivot, salt), [], []
+                parts = set()
+                for (other, own), part in zip(heads, joined, strict=True):
                     few, many = sorted((len(own), len(found)))
-                    if DENOMINATOR * few < NUMERATOR * many:
+                    if part in parts or DENOMINATOR * few < NUMERATOR * many:
                         continue
                     common = len(np.intersect1d(own, found, assume_unique=True))
                     if DENOMINATOR * common >= NUMERATOR * (few + many - common):
                         links.append((key, other))
-                        break
-                else:
+                        parts.add(part)
+                if among or not heads:
+                    parts.add(len(heads))
                     heads.append((key, found))
+                    joined = [min(parts) if part in parts else part for part in [*joined, len(joined)]]
             columns = list(zip(*links, strict=True)) or [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
@@ -225,62 +239,74 @@ def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def near_pivots(profile: DataFrame) -> DataFrame:
-    """For each key, the smallest-key holder of most of its heads."""
-    heads = profile.where("heads is not null").select("key", F.explode("heads").alias("head"))
+    """For each key, the smallest-key holder of most of its heads, if it has half of them."""
+    heads = profile.where("heads is not null").select("key", F.size("heads").alias("of"), F.explode("heads").alias("head"))
     holders = heads.groupBy("head").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot < last")
     return (
-        heads.join(holders, "head").where("key != pivot").groupBy("key", "pivot").count()
-        .groupBy("key").agg(F.max_by("pivot", F.struct("count", -F.col("pivot").cast("decimal(20,0)"))).alias("pivot"))
+        heads.join(holders, "head").where("key != pivot").groupBy("key", "pivot", "of").count()
+        .where("2 * count >= of").groupBy("key").agg(F.max_by("pivot", F.struct("count", -F.col("pivot").cast("decimal(20,0)"))).alias("pivot"))
     )
 
 
-def shared_places(profile: DataFrame) -> DataFrame:
-    """``key``, ``n``, ``level``, place ``at`` and ``token`` of prefix shingles that other keys may have too.
+def shared_places(profile: DataFrame, groups: DataFrame) -> DataFrame:
+    """Places of prefix shingles that keys of different groups may share.
 
-    Most shingles occur once. Only their counts are shuffled; a filter of fixed
-    size then finds the others' places where the prefixes are.
+    Columns: ``key``, ``n``, ``level``, its group ``c``, the place ``at``, the
+    ``token`` there and up to ``BEFORE`` such tokens before it. Most shingles occur
+    in one group only. A filter of fixed size finds the others' places where
+    the prefixes are.
     """
-    prefixes = profile.where("prefix is not null").select("key", "n", "level", "prefix")
-    repeated = prefixes.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1")
+    prefixes = profile.where("prefix is not null").join(groups, F.col("key") == F.col("node"), "left").select(
+        "key", "n", "level", F.coalesce("component", "key").alias("c"), "prefix").dropDuplicates(["key"])
+    prefixes = keep(prefixes, "prefixes")
+    mixed = prefixes.select("c", F.explode("prefix").alias("token")).groupBy("token").agg(
+        F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
     shared = profile.sparkSession.sparkContext.broadcast(
-        bit_filter(repeated.select(F.pmod("token", F.lit(SHINGLE_BITS)).alias("slot")), SHINGLE_BITS))
+        bit_filter(mixed.select(F.pmod("token", F.lit(SHINGLE_BITS)).alias("slot")), SHINGLE_BITS))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            tokens = batch.column(3).flatten().to_numpy()
-            lengths = batch.column(3).value_lengths().to_numpy()
+            tokens = batch.column(4).flatten().to_numpy()
+            lengths = batch.column(4).value_lengths().to_numpy()
             row = np.repeat(np.arange(len(batch)), lengths)
             at = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             slot = tokens & (SHINGLE_BITS - 1)
             hit = np.flatnonzero(known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-            rows = batch.select(["key", "n", "level"]).take(pa.array(row[hit]))
+            row, tokens = row[hit], tokens[hit]
+            number = np.arange(len(hit))
+            first = np.searchsorted(row, row)  # the document's first hit
+            counts = np.minimum(number - first, BEFORE)
+            ends = np.cumsum(counts)
+            back = np.repeat(number - counts - (ends - counts), counts) + np.arange(counts.sum())
+            before = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens[back]))
+            rows = batch.select(["key", "n", "level", "c"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(at[hit], pa.int32()), pa.array(tokens[hit])], ["key", "n", "level", "at", "token"])
+                [*rows.columns, pa.array(at[hit], pa.int32()), pa.array(tokens), before],
+                ["key", "n", "level", "c", "at", "token", "before"])
 
-    return prefixes.mapInArrow(places, "key bigint, n bigint, level int, at int, token bigint")
+    return prefixes.mapInArrow(
+        places, "key bigint, n bigint, level int, c bigint, at int, token bigint, before array<bigint>")
 
 
 def remaining_pairs(profile: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of keys of different groups that may still link."""
-    places = keep(shared_places(profile).join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "n", "level", "at", "token", F.coalesce("component", "key").alias("c")), "shared-places")
-    mixed = keep(places.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high"))
-                 .where("low < high").select("token"), "mixed-shingles")
-    held = places.join(mixed, "token")
+    held = keep(shared_places(profile, groups), "shared-places")
     x, y = held.alias("x"), held.alias("y")
+    level = F.least("x.level", "y.level")
     return (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.key") < F.col("y.key"))
                & (F.col("x.c") != F.col("y.c"))
-               & (DENOMINATOR * F.least("x.n", "y.n") >= NUMERATOR * F.greatest("x.n", "y.n")))
+               & (DENOMINATOR * F.least("x.n", "y.n") >= NUMERATOR * F.greatest("x.n", "y.n"))
+               # The first `level` shared shingles have fewer shared ones before them.
+               & (F.size(F.array_intersect("x.before", "y.before")) < level))
         .groupBy(F.col("x.key").alias("pivot"), F.col("y.key").alias("key"))
-        .agg(F.count_distinct("x.token").alias("common"),
-             F.least(F.min(F.col("x.n") - 1 - F.col("x.at")),
-                     F.min(F.col("y.n") - 1 - F.col("y.at"))).alias("behind"),
-             F.first(F.col("x.n") + F.col("y.n")).alias("sizes"), F.first(F.least("x.level", "y.level")).alias("level"))
-        # What they share is what was seen and at most all that follows it.
+        .agg(F.count("*").alias("common"), F.first(level).alias("level"),
+             F.max(F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))).alias("rest"),
+             F.first(F.col("x.n") + F.col("y.n")).alias("sizes"))
+        # They share at most what follows from their first shared shingle on.
         .where((F.col("common") >= F.col("level"))
-               & ((NUMERATOR + DENOMINATOR) * (F.col("common") + F.col("behind")) >= NUMERATOR * F.col("sizes")))
+               & ((NUMERATOR + DENOMINATOR) * F.col("rest") >= NUMERATOR * F.col("sizes")))
         .select("key", "pivot")
     )
 
@@ -290,7 +316,7 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profile = keep(profiles(docs), "profiles")
     nodes = keep(profile.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "nodes")
-    links = keep(compare(docs, nodes, keep(near_pivots(profile), "pairs")), "links")
+    links = keep(compare(docs, nodes, keep(near_pivots(profile), "pairs"), among=True), "links")
     pairs = keep(remaining_pairs(profile, connected_components(links)), "pairs")
     groups = connected_components(links.unionAll(compare(docs, nodes, pairs)))
     member = profile.select("doc_id", "n", "key").join(groups, F.col("key") == F.col("node"), "left").select(
