@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigil.llm import (
     boosting, byte_bpe, components, lattice_likelihood, ngram_join, packing, personal_data, quality_rules,
     top_k_search, toxicity, url_filter,
@@ -163,6 +164,15 @@ def test_trees_and_calibration_learn():
     assert (np.diff(at) >= 0).all() and (np.diff(value) >= 0).all()
 
 
+@pytest.mark.parametrize("labels", [[], [(77, 1)], [(0, 1)], [(0, 0), (1, 1)]])
+def test_toxicity_without_usable_labels_follows_the_insults(spark, tmp_path, labels):
+    # Made up for the test.
+    texts = ["The river was calm and the boats came home early.", "You stupid idiot, you are worthless trash.", "", None]
+    ready(spark).createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.harmless(spark, docs(spark, texts), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 2, 3}
+
+
 def test_lattice_sums_all_segmentations():
     weights = {p: math.log(w) for p, w in {"▁a": 0.2, "▁": 0.1, "a": 0.1, "b": 0.1, "ab": 0.2}.items()}
     weights |= {f"<0x{b:02X}>": math.log(1e-4) for b in range(256)}

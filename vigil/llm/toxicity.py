@@ -6,6 +6,10 @@ The lexicon is a seed list plus words that labelled toxic documents use far
 more often than others. Two halves of the labelled rows learn words for each
 other's features, so that no document is measured with words it taught. An
 isotonic curve from held-out tree scores gives the probability.
+
+Labels that cannot tell toxic from clean documents (none match, all are of one
+class, or too few for a single split) teach nothing; the seed list's share of
+the words gives the score then.
 """
 
 from __future__ import annotations
@@ -37,6 +41,9 @@ YOU = frozenset("you your u du dich dir dein ihr euch tu te toi ton vous votre t
 MAX_LEARNED, MIN_DOCS, MIN_SHARE, LIFT = 5_000, 4, 0.01, 12.0
 NEAR = 5
 
+#: Without usable labels, one insult in so many words scores 1 - 1/e.
+SEED_WORDS = 25
+
 _WORD = re.compile(r"[^\W\d_]+")
 _SPACED = re.compile(r"(?<!\w)(?:\w[.*_-]){2,}\w(?!\w)")
 _LEET = str.maketrans("013457@$", "oieastas")
@@ -97,17 +104,22 @@ def isotonic(score: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Callable[[Column], Column]:
-    """Train on labelled ``docs``; returns a column function text -> P(toxic)."""
+    """Train on labelled ``docs``; returns a column function text -> P(toxic).
+
+    Without usable labels the score comes from the seed list; texts without insults have 0.
+    """
     labelled = labelled_documents(docs, labels, "toxic", most)
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
     lexicons = [learn_lexicon(labelled.where(half == k)) for k in (0, 1)]
     sets = [training_set(labelled.where(half == k), partial(densities, lexicons[1 - k])) for k in (0, 1)]
     x, y = (np.concatenate(parts) for parts in zip(*sets, strict=True))
+    trees = boosting.train(x, y, depth=3)
+    if not np.isfinite(trees.cut).any():
+        return scorer(partial(densities, INSULTS), lambda rows: -np.expm1(-SEED_WORDS * rows[:, 0]))
     fold = np.random.default_rng(0).integers(0, 4, len(y))
     held = np.zeros(len(y))
     for k in range(4):
         held[fold == k] = boosting.train(x[fold != k], y[fold != k], depth=3).margin(x[fold == k])
-    trees = boosting.train(x, y, depth=3)
     curve = isotonic(held, y)
     measure = partial(densities, lexicons[0] | lexicons[1])
     return scorer(measure, lambda rows: np.interp(trees.margin(rows), *curve))
