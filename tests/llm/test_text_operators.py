@@ -106,6 +106,16 @@ def test_near_copies_match_all_pairs(spark):
     assert [out[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(None, a), (None, b), (5, b), (7, c), (7, d), (7, d), (3, d), (9, ""), (None, None)]
+    table = ready(spark).createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.distinct(spark, table, "")
+    assert kept.columns == table.columns
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(
+        [(None, a), (5, b), (7, c), (3, d), (9, ""), (None, None)])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     table = ready(spark).createDataFrame(links, "a bigint, b bigint")
