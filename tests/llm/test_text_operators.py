@@ -86,6 +86,26 @@ def test_certain_spans_and_masks(spark):
     assert text[6].text is None and text[7].text == ""
 
 
+#: Numbers and keys made up for the test.
+FURTHER = [
+    "AKIA" + "Q7ZX2M4K9P1LT8VB", "DE89370400440532013000", "GB29NWBK60161331926819", "GB29 NWBK 6016 1331 9268 19",
+    "123-45-6789", "(555) 123-4567", "555-123-4567", "555.123.4567",
+]
+ANNOUNCED = ["passport no. C01X00T47", "passport: 912803456", "phone 030 1234567", "api_key=" + "a1B2c3D4" * 20]
+HARMLESS = ["2026-11-29", "1990-1995", "version10", "12 345 678", "chapter_12", "covid19", "20261129"]
+
+
+def test_short_grouped_and_long_personal_data_is_masked(spark):
+    plain = [f"We counted {w} of them in row {i}, and {i} more." for i in range(30) for w in HARMLESS]
+    texts = [*[f"It says {w}, which is all." for w in FURTHER], *[f"It says {w}, which is all." for w in ANNOUNCED],
+             *plain, *[f"Write to person{i}@example.org or 10.0.0.{i} today." for i in range(30)]]
+    out = [r.text for r in personal_data.mask_documents(docs(spark, texts)).orderBy("doc_id").collect()]
+    wrong = [t for t in out[:len(FURTHER)] if not re.fullmatch(r"It says <\w+>, which is all\.", t)]
+    wrong += [t for t in out[len(FURTHER):][:len(ANNOUNCED)] if not re.search(r"[ =]<\w+>, which is all\.$", t)]
+    assert wrong == []
+    assert out[len(FURTHER) + len(ANNOUNCED):][:len(plain)] == plain
+
+
 def shingle_set(text):
     words = re.sub("[A-Z]", lambda m: m.group().lower(), text or "").split()
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()

@@ -2,7 +2,7 @@
 
 Strict patterns give the certain spans: e-mail addresses, IP addresses, card
 numbers that pass the Luhn test, and phone numbers. A wider pattern proposes
-further candidates: long digit groups and key-like tokens. Three labelers vote
+further candidates: digit groups, account numbers and key-like tokens. Three labelers vote
 on every candidate, certain ones included: its shape (regex), a gazetteer of
 leading digits and marks, and the words just before it (context). A two-class
 mixture fitted by expectation-maximisation estimates how reliable each labeler
@@ -37,20 +37,47 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Candidates beyond the certain spans: digit groups and key-like tokens.
-CANDIDATES = {
-    "account": r"(?<![A-Za-z0-9])[0-9]{12,19}(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,128}(?![A-Za-z0-9_])",
-}
+_TOKEN = "[A-Za-z0-9_]"
+#: A group of digits that stands alone: not the start of a word, an address or a fraction.
+_DIGITS = r"[0-9]++(?![A-Za-z0-9_@]|\.[0-9])"
+#: An IBAN, in one piece or in groups of four.
+_IBAN = (r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}(?:\x20?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
+         r"(?:\x20?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9_])")
+_DOTTED_PHONE = r"[0-9]{3}\.[0-9]{3}\.[0-9]{4}(?![A-Za-z0-9_]|\.[0-9])"
+
+#: Candidates beyond the certain spans: IBANs, tokens of letters and digits from
+#: 8 characters, any token from 24, and 7 or more digits in one or more groups.
+#: It is wide on purpose; the labelers and the classifier reject what is wrong.
+CANDIDATES = (
+    rf"(?<!{_TOKEN})(?:{_IBAN}"
+    rf"|(?={_TOKEN}{{8}})(?=[0-9]*+[A-Za-z_])(?:(?=[A-Za-z_]*+[0-9])|(?={_TOKEN}{{24}})){_TOKEN}++"
+    rf"|{_DOTTED_PHONE}"
+    rf"|(?=\(?[0-9](?:[\x20()-]{{0,2}}[0-9]){{6}})\(?{_DIGITS}(?:[\x20()-]{{1,2}}+{_DIGITS})*+)"
+)
+
+#: Forms that hardly anything else has: social security and phone numbers, IBANs, key ids, long account numbers.
+FORMS = (
+    r"(?<![0-9])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4})(?![0-9])"
+    rf"|^{_IBAN}$|^AKIA[0-9A-Z]{{16}}$|^[0-9]{{12,19}}$"
+)
+
+#: Dates, spans of years, and words with a short number at the end.
+HARMLESS = (
+    r"^(?:(?:19|20)[0-9]{2}[\x20-]?[01][0-9][\x20-]?[0-3][0-9]|[0-3]?[0-9][\x20-][0-3]?[0-9][\x20-](?:19|20)[0-9]{2}"
+    r"|(?:19|20)[0-9]{2}[\x20-]{1,2}(?:19|20)[0-9]{2}|[A-Za-z_]+[0-9]{1,4})$"
+)
 
 #: Words that announce personal data or credentials when they stand before it.
 CONTEXT = (
     "token|secret|password|passwd|api[_ -]?key|key|credential|card|account|iban|phone|tel|mobile|mail|"
-    "address|ssn|passport|konto|telefon|cuenta|tarjeta|compte|carte"
+    "address|ssn|social security|passport|konto|telefon|cuenta|tarjeta|compte|carte"
 )
+ANNOUNCED = rf"(?:^|[^a-z])(?:{CONTEXT})(?:\x20(?:no|nr|number|id|is))?[\x20.:=\"'#]*$"
 
-#: Known beginnings: card issuers, key prefixes, country calling codes.
-GAZETTEER = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65|sk_|pk_|ghp_|AKIA|\+1|\+3[0-9]|\+4[0-9])"
+#: Known beginnings: card issuers (of long numbers), key prefixes, country calling codes.
+GAZETTEER = (
+    r"^(?:(?=(?:[^0-9]*[0-9]){12})(?:4|5[1-5]|2[2-7]|3[47]|6011|65)|sk_|pk_|ghp_|AKIA|\+1|\+3[0-9]|\+4[0-9])"
+)
 
 CONTEXT_CHARS = 24
 _SPAN = "struct<kind:string,start:bigint,end:bigint,word:string,before:string>"
@@ -111,22 +138,23 @@ def certain_spans(text: Column) -> Column:
 def votes(span: Column) -> list[Column]:
     """1 for, -1 against, 0 no opinion: shape, gazetteer and context labelers."""
     word, before = span["word"], span["before"]
-    mixed = word.rlike("[0-9].*[a-zA-Z]|[a-zA-Z].*[0-9]")
+    mixed = word.rlike("[0-9]") & word.rlike("[A-Za-z]")
     digits = ~word.rlike("[A-Za-z]")
-    shape = (F.when(word.contains("@") | word.startswith("+"), 1).when(mixed & word.rlike("^[0-9a-f]+$"), 1)
-             .when(mixed | digits, 0).otherwise(-1))
+    shape = (F.when(word.contains("@") | word.startswith("+") | word.rlike(FORMS), 1).when(word.rlike(HARMLESS), -1)
+             .when(mixed & (F.length(word) >= 24), 1).when(mixed | digits, 0).otherwise(-1))
     known = F.when(word.rlike(GAZETTEER), 1).when(digits, 0).otherwise(-1 * (~mixed).cast("int"))
-    context = F.when(before.rlike(rf"(?:^|[^a-z])(?:{CONTEXT})[\x20:=\"'#]*$"), 1).otherwise(0)
+    context = F.when(before.rlike(ANNOUNCED), 1).otherwise(0)
     return [shape, known, context]
 
 
 def features(span: Column) -> list[Column]:
     """Yes-or-no features of the span classifier."""
     word, kind = span["word"], span["kind"]
+    shape, known, context = votes(span)
     return [
         F.lit(True), kind == "account", kind == "secret", kind.isin(*PATTERNS),
         word.rlike("[0-9]"), word.rlike("[A-Za-z]"), F.length(word) >= 32,
-        span["before"].rlike(rf"(?:{CONTEXT})[\x20:=\"'#]*$"), word.rlike(GAZETTEER),
+        context == 1, known == 1, shape == 1, shape == -1,
     ]
 
 
@@ -134,22 +162,20 @@ def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[t
     """Probability of personal data per vote pattern, by expectation-maximisation."""
     if not patterns:
         return {}
-    weight = {p: 1 / (1 + math.exp(-2.0 * sum(p) + 0.5)) for p in patterns}
+    weight = {p: 1 / (1 + math.exp(-2.0 * sum(p))) for p in patterns}
     total = sum(patterns.values())
     for _ in range(rounds):
-        share = {c: sum(n * (weight[p] if c else 1 - weight[p]) for p, n in patterns.items()) for c in (0, 1)}
-        prior = (share[1] + 1) / (total + 2)
-        # How often each labeler gives each vote when it is (1) or isn't (0)
-        # personal data; the prior counts say that labelers are better than chance.
-        says = {
-            (c, k, v): (sum(n * (weight[p] if c else 1 - weight[p]) for p, n in patterns.items() if p[k] == v)
-                        + (0.01 * total + 1) * (2.0 if v == (1 if c else -1) else 1.0 if v == 0 else 0.2))
-            / (share[c] + (0.01 * total + 1) * 3.2)
-            for c, k, v in itertools.product((0, 1), range(len(next(iter(patterns)))), (-1, 0, 1))
-        }
+        # How often each labeler votes for (1) or against (-1) when it is (1) or
+        # isn't (0) personal data. The prior counts say that labelers are better
+        # than chance; they weigh as much as the data, so the classes can't swap.
+        says = {}
+        for c, k in itertools.product((0, 1), range(len(next(iter(patterns))))):
+            count = {v: sum(n * (weight[p] if c else 1 - weight[p]) for p, n in patterns.items() if p[k] == v)
+                     + (total + 1) * (2.0 if v == (1 if c else -1) else 0.2) for v in (-1, 1)}
+            says |= {(c, k, v): n / sum(count.values()) for v, n in count.items()}
         for p in patterns:
-            odds = math.log(prior / (1 - prior)) + sum(
-                math.log(says[1, k, v] / says[0, k, v]) for k, v in enumerate(p))
+            # No opinion is no evidence: without any vote the odds stay even.
+            odds = sum(math.log(says[1, k, v] / says[0, k, v]) for k, v in enumerate(p) if v)
             weight[p] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return weight
 
@@ -170,7 +196,9 @@ def train_classifier(rows: list[tuple[tuple[bool, ...], float, int]], steps: int
 
 def candidate_spans(text: Column, base: Column) -> Column:
     """Further candidates that overlap none of the ``base`` spans."""
-    found = F.concat(*[find(text, kind, pattern) for kind, pattern in CANDIDATES.items()])
+    number = lambda word: ~word.rlike("[A-Za-z]") | word.rlike(f"^{_IBAN}$")
+    found = F.transform(find(text, "secret", CANDIDATES), lambda c: F.when(
+        number(c["word"]), c.withField("kind", F.lit("account"))).otherwise(c))
     return F.filter(found, lambda c: ~F.exists(
         base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
@@ -187,7 +215,8 @@ def fit(found: DataFrame, threshold: float) -> Callable[[Column], Column]:
     for row in counts:
         patterns[tuple(row["votes"])] = patterns.get(tuple(row["votes"]), 0) + row["count"]
     weight = posteriors(patterns)
-    weights = train_classifier([(tuple(r["features"]), weight[tuple(r["votes"])], r["count"]) for r in counts])
+    # Each pattern counts once, or rare kinds of personal data would teach nothing.
+    weights = train_classifier([(tuple(r["features"]), weight[tuple(r["votes"])], 1) for r in counts])
     if not weights:
         return lambda _: F.lit(False)
     cut = math.log(threshold / (1 - threshold))
