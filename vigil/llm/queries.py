@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import (
     byte_bpe, document_quality, lattice_likelihood, ngram_join, packing, personal_data, quality_rules,
-    top_k_search, toxicity, url_filter,
+    simhash_groups, top_k_search, toxicity, url_filter,
 )
 from vigil.llm.tables import read, remainder
 
@@ -91,3 +91,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is kept, given its host's record."""
     return quality_rules.judge(read(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents with nearly the same one."""
+    return simhash_groups.group_documents(read(spark, data_dir, "documents"))
