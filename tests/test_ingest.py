@@ -146,22 +146,20 @@ def test_dead_letter_reasons_daily(spark, case):
     assert got == by_day
 
 
-def test_bucketed_index_gives_same_outcomes_and_prunes(spark, case):
-    from pyspark.sql import functions as F
-
+def test_batches_of_any_streams_add_up(spark, case):
+    """Other batches see what is stored; the same batch again replaces its part."""
     from vigil import session
-    from vigil.operators.ingest import present_in
     from vigil.sources.tables import read_table, table_path
     from vigil.streaming.ingest import IngestTables, ingest_batch
 
     d, _, outcomes = case
-    tables = IngestTables(
-        table_path(d, "event_log"), session.new_folder(spark, "ingest"), session.new_folder(spark, "index"), 8
-    )
-    tables.create(spark)
-    got = {(r.topic_partition, r.msg_offset): r.outcome
-           for r in ingest_batch(read_table(spark, d, "event_messages"), tables).collect()}
+    tables = IngestTables(table_path(d, "event_log"), session.new_folder(spark, "ingest"))
+    messages = read_table(spark, d, "event_messages").orderBy("arrived_at", "topic_partition", "msg_offset")
+    middle = sorted(ref.naive(o["arrived_at"]) for o in outcomes)[len(outcomes) // 2]
+    early, late = messages.where(messages.arrived_at < middle), messages.where(messages.arrived_at >= middle)
+    got = {}
+    for part, stream, number in ((early, "a", 0), (early, "a", 0), (late, "b", 0), (late, "b", 0)):
+        got |= {(r.topic_partition, r.msg_offset): r.outcome for r in ingest_batch(part, tables, stream, number).collect()}
     assert got == {(o["topic_partition"], o["msg_offset"]): o["outcome"] for o in outcomes}
-    probes = read_table(spark, d, "event_messages").select(F.col("msg_key").alias("event_id")).limit(3)
-    plan = present_in(tables.known_ids(spark), probes, "event_id", 8)._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruning" in plan
+    assert tables.inserted(spark).count() == sum(o["outcome"] == "inserted" for o in outcomes)
+    assert tables.dead_letters(spark).count() == sum(o["outcome"] == "dead" for o in outcomes)

@@ -8,8 +8,8 @@ from vigil import session
 from vigil.operators.metrics import daily_revenue
 from vigil.operators.store import STORE_COLUMNS, decode_incidents, upsert_incidents
 from vigil.sources import snapshots
-from vigil.sources.tables import SCHEMAS, read_table, table_path
-from vigil.streaming.ingest import CLAIM_SCHEMA, DEAD_LETTER_SCHEMA, ingest_batch, ingest_tables
+from vigil.sources.tables import read_table, table_path
+from vigil.streaming.ingest import IngestTables, ingest_batch
 from vigil.streaming.metrics import refresh_revenue
 
 
@@ -20,22 +20,14 @@ def _set(df, cols):
 def test_ingest_batch_twice_equals_once(spark, sf001):
     session.prepare(spark)
     messages = read_table(spark, sf001, "event_messages")
-    tables = ingest_tables(
-        spark, table_path(sf001, "event_log"), session.new_folder(spark, "replay"),
-        session.new_folder(spark, "index"),
-    )
-    tables.create(spark)
-    ingest_batch(messages, tables)
-    events = tables.committed(spark, tables.events, SCHEMAS["event_log"])
-    dead = tables.committed(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
-    claims = tables.committed(spark, tables.claimed_keys, CLAIM_SCHEMA)
-    once = (_set(events, ["event_id", "message_key"]), _set(dead, ["topic_partition", "msg_offset"]),
-            _set(claims, ["msg_key"]))
-    ingest_batch(messages, tables)
-    twice = (_set(events, ["event_id", "message_key"]), _set(dead, ["topic_partition", "msg_offset"]),
-             _set(claims, ["msg_key"]))
-    assert once == twice
-    assert len(once[0]) > 0 and len(once[1]) > 0
+    tables = IngestTables(table_path(sf001, "event_log"), session.new_folder(spark, "replay"))
+    seen = []
+    for _ in range(2):
+        ingest_batch(messages, tables, "topic", 7)
+        seen.append((_set(tables.inserted(spark), ["event_id", "message_key"]),
+                     _set(tables.dead_letters(spark), ["topic_partition", "msg_offset"])))
+    assert seen[0] == seen[1]
+    assert all(seen[0])
 
 
 def test_store_upsert_twice_equals_once(spark, sf001):

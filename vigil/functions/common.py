@@ -23,6 +23,33 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(F.concat(part[0], seconds, offset)))
 
 
+def _marked(text: Column) -> tuple[Column, Column]:
+    """A mark that can't be in ``text`` by chance, as a number and as text."""
+    mark = F.xxhash64(text)
+    return mark, mark.cast("string")
+
+
+def json_object(text: Column) -> Column:
+    """The text as a variant if it is one JSON object and nothing else, else null.
+
+    JSON readers stop after the first value. A mark written behind the text is
+    only found if nothing in the text ended the reading before.
+    """
+    mark, written = _marked(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), written, F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "bigint") == mark
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else; NaN and Infinity count as numbers."""
+    mark, written = _marked(text)
+    read = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"mark":'), written, F.lit("}")), "mark bigint",
+        {"allowSingleQuotes": "false"})
+    return text.rlike(r"^[ \t\r\n]*\{") & F.coalesce(read["mark"] == mark, F.lit(False))
+
+
 def instant(value: dt.datetime) -> Column:
     """A fixed time as a literal; naive values are UTC, whatever the machine's zone."""
     if value.tzinfo is None:
@@ -31,9 +58,8 @@ def instant(value: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)).cast("bigint"))
 
 
-def start_of_day(day: dt.date, later: int = 0) -> Column:
-    """Midnight UTC of ``day``, or of ``later`` days after it, also beyond year 9999."""
-    days = (day - dt.date(1970, 1, 1)).days + later
+def start_of_day(days: int) -> Column:
+    """Midnight UTC of a day, given as days since 1970, also beyond year 9999."""
     return F.timestamp_micros(F.lit(days * 86_400_000_000).cast("bigint"))
 
 

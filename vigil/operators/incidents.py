@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.common import iso_instant, stable_id, utc_iso
+from vigil.functions.common import is_json_object, iso_instant, stable_id, utc_iso
 from vigil.functions.constants import (
     CHECK_STATUSES,
     CHECK_TYPES,
@@ -48,7 +48,7 @@ def decode_checks(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("_c", body)
         .filter(
-            F.col("msg_value").rlike(r"^[ \t\r\n]*\{")
+            is_json_object(F.col("msg_value"))
             & F.col("_c.check_type").isin(*CHECK_TYPES)
             & F.col("_c.status").isin(*CHECK_STATUSES)
         )
@@ -104,44 +104,43 @@ def rank_in_key(df: DataFrame, keys: list[str], order: Column, bucket: Column) -
 
 
 _GROUP_KEYS = ["_tn_null", "_tn", "check_type"]
+CHECK_ITEM = (
+    "rank bigint, check_id string, table_name string, check_type string, check_time timestamp, "
+    "threshold double, actual_value double, details_json string, "
+    "arrived_at timestamp, topic_partition int, msg_offset bigint"
+)
+#: Failures counted so far: each key's unfinished group, with the checks it has.
+OPEN_GROUP_SCHEMA = f"table_name string, check_type string, group_no bigint, checks array<struct<{CHECK_ITEM}>>"
 
 
-def group_failures(checks: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
-    """Disjoint groups of ``size`` FAILED checks per (table, type) in arrival order.
+def _keyed(df: DataFrame) -> DataFrame:
+    """Key columns that join and group a null table name like any other."""
+    return df.withColumns({
+        "_tn_null": F.col("table_name").isNull(), "_tn": F.coalesce(F.col("table_name"), F.lit(""))})
 
-    Warnings and passes neither join nor break a group; a trailing partial
-    group forms nothing. Returns ``table_name, check_type, group_no,
-    check_ids, first_check_time, last_check_time, checks`` where ``checks``
-    is the ordered array of the group's checks.
-    """
-    failed = checks.filter(F.col("status") == "FAILED").withColumns(
-        {
-            "_tn_null": F.col("table_name").isNull(),
-            "_tn": F.coalesce(F.col("table_name"), F.lit("")),
-        }
-    )
+
+def _ranked_failures(checks: DataFrame) -> DataFrame:
+    """FAILED checks with their rank within (table, type) in arrival order."""
+    failed = _keyed(checks.filter(F.col("status") == "FAILED"))
     order = F.struct("arrived_at", "topic_partition", "msg_offset")
-    ranked = rank_in_key(failed, _GROUP_KEYS, order, F.date_trunc("hour", F.col("arrived_at")))
-    ranked = ranked.withColumn("group_no", F.floor((F.col("rank") - 1) / size) + 1)
-    item = F.struct(
-        "rank",
-        "check_id",
-        "table_name",
-        "check_type",
-        "check_time",
-        "threshold",
-        "actual_value",
-        "details_json",
-    )
-    groups = (
-        ranked.groupBy(*_GROUP_KEYS, "group_no", "table_name")
+    return rank_in_key(failed, _GROUP_KEYS, order, F.date_trunc("hour", F.col("arrived_at")))
+
+
+def _gathered(ranked: DataFrame, size: int) -> DataFrame:
+    """Checks with consecutive ranks as groups of ``size``; a key's last group may be smaller."""
+    item = F.struct(*[field.split()[0] for field in CHECK_ITEM.split(", ")])
+    return (
+        ranked.groupBy(*_GROUP_KEYS, "table_name", (F.floor((F.col("rank") - 1) / size) + 1).cast("bigint").alias("group_no"))
         .agg(F.sort_array(F.collect_list(item)).alias("checks"))
-        .filter(F.size("checks") == size)
+        .select("table_name", "check_type", "group_no", "checks")
     )
+
+
+def _described(groups: DataFrame) -> DataFrame:
     return groups.select(
         "table_name",
         "check_type",
-        F.col("group_no").cast("bigint").alias("group_no"),
+        "group_no",
         F.transform("checks", lambda c: c["check_id"]).alias("check_ids"),
         F.col("checks")[0]["check_time"].alias("first_check_time"),
         F.element_at("checks", -1)["check_time"].alias("last_check_time"),
@@ -149,6 +148,47 @@ def group_failures(checks: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
     )
 
 
+def group_failures(checks: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
+    """Disjoint groups of ``size`` FAILED checks per (table, type) in arrival order.
+
+    Warnings and passes neither join nor break a group; a trailing partial
+    group forms nothing. Returns ``table_name, check_type, group_no,
+    check_ids, first_check_time, last_check_time, checks`` where ``checks``
+    is the ordered array of the group's checks.
+    """
+    return _described(_gathered(_ranked_failures(checks), size).filter(F.size("checks") == size))
+
+
+def continue_groups(checks: DataFrame, unfinished: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
+    """Groups that grow by ``checks``, which all arrived after those in ``unfinished``.
+
+    ``unfinished`` and the result have the columns of ``OPEN_GROUP_SCHEMA``. New
+    failures are ranked as in ``group_failures`` and their ranks continue
+    those of the key's unfinished group.
+    """
+    known = _keyed(unfinished)
+    counted = known.select(*_GROUP_KEYS, ((F.col("group_no") - 1) * size + F.size("checks")).alias("_n"))
+    new = _ranked_failures(checks).join(counted, _GROUP_KEYS, "left").withColumn(
+        "rank", F.col("rank") + F.coalesce("_n", F.lit(0)))
+    carried = known.select(*_GROUP_KEYS, F.explode("checks").alias("c")).select("_tn_null", "_tn", "c.*")
+    return _gathered(new.select(carried.columns).unionByName(carried), size)
+
+
+def finished_groups(groups: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
+    """The complete ones among groups, in the shape of ``group_failures``."""
+    return _described(groups.filter(F.size("checks") == size))
+
+
+def unfinished_groups(groups: DataFrame, before: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
+    """What to count on from: each key's last group, or an empty one after a complete one."""
+    last = groups.unionByName(before).groupBy("table_name", "check_type").agg(
+        F.max(F.struct("group_no", F.size("checks").alias("n"), "checks")).alias("g"))
+    full = F.col("g.n") == size
+    return last.select(
+        "table_name", "check_type", (F.col("g.group_no") + full.cast("bigint")).alias("group_no"),
+        F.when(full, F.slice("g.checks", 1, 0)).otherwise(F.col("g.checks")).alias("checks"))
+
+
 def classification_of(check_type: Column) -> Column:
     """Classification of a group by the type of its first check."""
     expr = None
@@ -248,8 +288,8 @@ def incident_id_of(table_name: Column, check_type: Column, group_no: Column) ->
     return stable_id(F.lit("incident"), table_name, check_type, group_no)
 
 
-def build_incidents(groups: DataFrame, provider: str = RULES_PROVIDER) -> DataFrame:
-    """One OPEN incident per failure group, diagnosed by the rules."""
+def build_incidents(groups: DataFrame, provider: str = RULES_PROVIDER, *kept: Column) -> DataFrame:
+    """One OPEN incident per failure group, diagnosed by the rules; ``kept`` adds columns of the group."""
     g = recommend_remediations(
         explain_root_cause(affected_components(incident_severity(classify_incidents(groups))))
     )
@@ -270,7 +310,7 @@ def build_incidents(groups: DataFrame, provider: str = RULES_PROVIDER) -> DataFr
             "resolved_at": F.lit(None).cast("timestamp"),
             "metadata_json": metadata,
         }
-    ).select(*INCIDENT_COLUMNS)
+    ).select(*INCIDENT_COLUMNS, *kept)
 
 
 def incident_messages(incidents: DataFrame) -> DataFrame:

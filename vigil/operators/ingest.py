@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.common import arrival_order, iso_instant
+from vigil.functions.common import arrival_order, iso_instant, json_object
 from vigil.functions.constants import DEFAULT_SCHEMA_VERSION, EVENT_TYPES
 from vigil.sources.tables import EVENT_COLUMNS
 
@@ -56,10 +56,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     a field is read from the first character of its JSON text (``"`` string,
     ``{`` object, digit or ``-`` number).
     """
-    # Read as the only element of an array, so that text after the object counts as malformed.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")))
-    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
-    df = messages.withColumn("_doc", F.when(alone, F.try_variant_get(whole, "$[0]", "variant")))
+    df = messages.withColumn("_doc", json_object(F.col("msg_value")))
     d = F.col("_doc")
     df = df.withColumns(
         {
@@ -91,7 +88,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     ts_ok = ~present(ts_j) | F.col("_tsval").isNotNull()
 
     props_ok = ~present(pr_j) | pr_j.startswith("{")
-    is_object = d.isNotNull() & F.col("msg_value").rlike(r"^[ \t\r\n]*\{")
+    is_object = d.isNotNull()
 
     error = (
         F.when(F.col("msg_value").isNull(), F.lit("Empty message"))
@@ -129,31 +126,6 @@ def validate_events(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-BUCKET = "b"
-
-
-def id_bucket(key: Column, buckets: int) -> Column:
-    """Hash bucket of an id or key, the partition column of lookup indexes."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def present_in(stored: DataFrame, probes: DataFrame, key: str, buckets: int | None) -> DataFrame:
-    """Rows of ``stored`` whose ``key`` is among the ``probes`` keys.
-
-    When ``stored`` is an index partitioned by ``b`` (the key's hash
-    bucket), the probes carry the same bucket and the join is on
-    ``(b, key)``, so dynamic partition pruning reads only the buckets the
-    probes fall in instead of the whole stored table.
-    """
-    probe = probes.select(key).distinct()
-    if buckets is not None and BUCKET in stored.columns:
-        # Spark prunes partitions dynamically only when the probe side holds a
-        # comparison filter; b >= 0 always holds and makes the join eligible.
-        probe = probe.withColumn(BUCKET, id_bucket(F.col(key), buckets)).filter(F.col(BUCKET) >= 0)
-        return stored.join(probe, [BUCKET, key], "left_semi")
-    return stored.join(probe, key, "left_semi")
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
@@ -191,46 +163,21 @@ def normalize_events(valid: DataFrame, ingested_at: Column | None = None) -> Dat
     )
 
 
-def mark_dropped_keys(
-    validated: DataFrame, stored_keys: DataFrame, buckets: int | None = None
-) -> DataFrame:
+def mark_dropped_keys(validated: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Add ``dropped``: the message's key was taken before it.
 
-    A non-null key is taken by any stored event carrying it
-    (``stored_keys.msg_key``) or by an earlier valid message with the same
-    key. Null keys are never dropped. ``stored_keys`` may also carry a
-    ``claimed_at`` arrival struct (keys remembered by a running stream); a key
-    claimed at a position counts only for messages strictly after it.
-    ``buckets`` is the bucket count when ``stored_keys`` is a bucketed index.
+    A non-null key is taken by any of ``stored_keys.msg_key`` or by an earlier
+    valid message with the same key. Null keys are never dropped.
     """
     df = validated.withColumn("_ord", arrival_order())
     keyed = df.filter(F.col("msg_key").isNotNull())
     unkeyed = df.filter(F.col("msg_key").isNull()).withColumn("dropped", F.lit(False))
-
-    first_valid = (
-        keyed.filter(F.col("valid"))
-        .groupBy("msg_key")
-        .agg(F.min("_ord").alias("_first_valid"))
-    )
-    if "claimed_at" not in stored_keys.columns:
-        stored_keys = stored_keys.withColumn("claimed_at", F.lit(None).cast(df.schema["_ord"].dataType))
-    taken = (
-        present_in(stored_keys.filter(F.col("msg_key").isNotNull()), keyed, "msg_key", buckets)
-        .groupBy("msg_key")
-        .agg(
-            F.max(F.lit(True)).alias("_stored"),
-            # a key stored without a position was taken before any message
-            F.min(F.coalesce(F.col("claimed_at").isNotNull(), F.lit(False))).alias("_positioned"),
-            F.min("claimed_at").alias("_claimed_at"),
-        )
-    )
-    marked = keyed.join(first_valid, "msg_key", "left").join(taken, "msg_key", "left")
-    by_store = F.coalesce(F.col("_stored"), F.lit(False)) & (
-        ~F.col("_positioned") | (F.col("_ord") > F.col("_claimed_at"))
-    )
-    by_earlier = F.coalesce(F.col("_ord") > F.col("_first_valid"), F.lit(False))
-    marked = marked.withColumn("dropped", F.coalesce(by_store, F.lit(False)) | by_earlier)
-    marked = marked.drop("_first_valid", "_stored", "_positioned", "_claimed_at")
+    keys = keyed.groupBy("msg_key").agg(F.min(F.when(F.col("valid"), F.col("_ord"))).alias("_first_valid"))
+    # Semi-join first: only the batch's keys of the stored table are gathered.
+    taken = stored_keys.join(keys.select("msg_key"), "msg_key", "left_semi").distinct().withColumn("_taken", F.lit(True))
+    marked = keyed.join(keys.join(taken, "msg_key", "left"), "msg_key")
+    dropped = F.col("_taken").isNotNull() | F.coalesce(F.col("_ord") > F.col("_first_valid"), F.lit(False))
+    marked = marked.withColumn("dropped", dropped).drop("_first_valid", "_taken")
     return marked.unionByName(unkeyed).drop("_ord")
 
 
@@ -240,29 +187,25 @@ def mark_outcomes(
     stored_keys: DataFrame | None = None,
     ingested_at: Column | None = None,
     materialize: Callable[[DataFrame], DataFrame] = checkpointed,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Decide every message's outcome against the stored event table.
 
     Returns one row per message with the normalized event columns, ``valid``,
     ``reason``, ``dropped`` and ``outcome`` in {inserted, dead, dropped,
-    skipped}. ``event_log`` needs only ``event_id``: the stored table, or an
-    id index partitioned by bucket ``b`` (then pass ``buckets``), which
-    turns both lookups into bucket-pruned joins. ``stored_keys`` defaults
-    to the keys of ``event_log``.
+    skipped}. ``stored_keys`` (``msg_key``) defaults to the keys of ``event_log``.
     """
     if stored_keys is None:
         stored_keys = event_log.select(F.col("message_key").alias("msg_key"))
     validated = validated_messages(messages, materialize)
-    marked = mark_dropped_keys(validated, stored_keys, buckets)
+    marked = mark_dropped_keys(validated, stored_keys)
     # the key decision feeds three branches below; materialise it once
     marked = materialize(normalize_events(marked, ingested_at)).withColumn("_ord", arrival_order())
 
     candidates = marked.filter(F.col("valid") & ~F.col("dropped"))
     first_by_id = candidates.groupBy("event_id").agg(F.min("_ord").alias("_first"))
     known = (
-        present_in(event_log, first_by_id, "event_id", buckets)
-        .select("event_id")
+        event_log.select("event_id")
+        .join(first_by_id.select("event_id"), "event_id", "left_semi")
         .distinct()
         .withColumn("_known", F.lit(True))
     )

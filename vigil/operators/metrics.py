@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.common import start_of_day
+from vigil.functions.common import instant, start_of_day
 
 AMOUNT_TYPE = "decimal(20,6)"
 METRIC_TYPE = "decimal(15,2)"
@@ -56,16 +56,17 @@ def within_dates(dates: DataFrame, column: str = "event_time") -> Column:
     the resulting range predicates reach the Parquet scan, which skips row
     groups outside them, instead of a join that reads the whole table.
     """
-    days = sorted(r[0] for r in dates.select("date").distinct().collect() if r[0] is not None)
-    ranges: list[list[dt.date]] = []
+    # As numbers, since Python's dates end with the year 9999 and Spark's don't.
+    days = sorted(r[0] for r in dates.select(F.unix_date("date")).distinct().collect() if r[0] is not None)
+    ranges: list[list[int]] = []
     for day in days:
-        if ranges and (day - ranges[-1][1]).days == 1:
+        if ranges and day - ranges[-1][1] == 1:
             ranges[-1][1] = day
         else:
             ranges.append([day, day])
     cond = F.lit(False)
     for first, last in ranges:
-        cond = cond | ((F.col(column) >= start_of_day(first)) & (F.col(column) < start_of_day(last, 1)))
+        cond = cond | ((F.col(column) >= start_of_day(first)) & (F.col(column) < start_of_day(last + 1)))
     return cond
 
 
@@ -140,7 +141,7 @@ def user_retention(
     h1, h7, h30 = horizons
     scoped = events
     if since is not None:
-        scoped = events.filter(F.col("event_time") >= start_of_day(since))
+        scoped = events.filter(F.col("event_time") >= instant(dt.datetime.combine(since, dt.time())))
     signup = F.col("event_type") == "USER_CREATED"
 
     cohort_days = (

@@ -150,10 +150,11 @@ def _trailing_hour(events: DataFrame, as_of: dt.datetime) -> DataFrame:
 def null_rates(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Null rates of user, time and type among rows ingested in ``(as_of - 1h, as_of]``.
 
-    One shared scan and aggregate; an empty window gives no rows.
+    One shared scan and aggregate; an empty window gives no rows. The event
+    time is named ``timestamp``, as in event and check messages.
     """
     counted = _trailing_hour(events, as_of).agg(*_null_counts()).filter(F.col("_rows") > 0)
-    return _null_rate_rows(counted, []).select(
+    return _null_rate_rows(counted, []).replace({"event_time": "timestamp"}, subset="column_name").select(
         "column_name", "null_rate_percent", "status", "threshold", "actual_value"
     )
 

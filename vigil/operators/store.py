@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.common import arrival_order, iso_instant
+from vigil.functions.common import arrival_order, is_json_object, iso_instant
 from vigil.functions.constants import CHECK_TYPES, INCIDENT_STATUSES, SEVERITIES
 
 INCIDENT_MESSAGE_SCHEMA = (
@@ -36,7 +36,6 @@ STORE_COLUMNS = [
     "created_at",
     "updated_at",
 ]
-_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
 
 
 def decode_incidents(messages: DataFrame) -> DataFrame:
@@ -51,16 +50,11 @@ def decode_incidents(messages: DataFrame) -> DataFrame:
     def c(name: str) -> Column:
         return F.col(f"_i.{name}")
 
-    def time_ok(name: str) -> Column:
-        return c(name).isNull() | c(name).rlike(_ISO)
-
     valid = (
-        F.col("msg_value").rlike(r"^[ \t\r\n]*\{")
+        is_json_object(F.col("msg_value"))
         & c("incident_id").isNotNull()
         & (c("severity").isNull() | c("severity").isin(*SEVERITIES))
         & (c("status").isNull() | c("status").isin(*INCIDENT_STATUSES))
-        & time_ok("detected_at")
-        & time_ok("resolved_at")
     )
     decoded = messages.withColumn("_i", body).filter(valid)
     decoded = decoded.withColumns(
@@ -217,6 +211,79 @@ def resolve_incidents(store: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+_ARRIVAL = "struct<a: timestamp, p: int, o: bigint>"
+_SENT_FIELDS = (
+    "severity", "status", "resolved_at", "classification", "affected_components",
+    "root_cause_explanation", "recommended_remediations", "metadata",
+)
+CHANGE_SCHEMA = (
+    f"incident_id string, first struct<at: {_ARRIVAL}, detected_at: timestamp>, "
+    f"last struct<at: {_ARRIVAL}, "
+    + ", ".join(f"{f}: {'timestamp' if f == 'resolved_at' else 'string'}" for f in _SENT_FIELDS)
+    + ">, request struct<requested_at: timestamp, noted: boolean, resolution: string>"
+)
+
+
+def sent_changes(decoded: DataFrame) -> DataFrame:
+    """What decoded incident messages change, per incident: its first and its last message."""
+    at = arrival_order()
+    text = decoded.withColumns({
+        "affected_components": joined_components(F.col("affected_components")),
+        "recommended_remediations": joined_steps(F.col("recommended_remediations")),
+        "metadata": metadata_text(F.col("metadata_json"))})
+    rows = text.select(
+        "incident_id", F.struct(at.alias("at"), "detected_at").alias("first"),
+        F.struct(at.alias("at"), *_SENT_FIELDS).alias("last"))
+    return merge_changes(_as_changes(rows))
+
+
+def requested_changes(requests: DataFrame) -> DataFrame:
+    """What resolve requests change, per incident: the last request."""
+    request = F.struct("requested_at", F.col("resolution").isNotNull().alias("noted"), "resolution")
+    return merge_changes(_as_changes(requests.select("incident_id", request.alias("request"))))
+
+
+def _as_changes(rows: DataFrame) -> DataFrame:
+    empty = rows.sparkSession.createDataFrame([], CHANGE_SCHEMA)
+    return empty.unionByName(rows, allowMissingColumns=True)
+
+
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """One row per incident from any number of changes, in whatever order they came.
+
+    First and last are a minimum and a maximum by arrival, so batches may be
+    cut and delivered in any way, and repeating one changes nothing.
+    """
+    return changes.groupBy("incident_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("request").alias("request"))
+
+
+def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored incidents after all changes, as if these had come one by one in order of time.
+
+    Messages act as in ``upsert_incidents`` and requests as in ``resolve_incidents``;
+    at equal times messages act first. A request for an incident that is neither
+    stored nor sent by then changes nothing.
+    """
+    stored_rows = store.withColumn("_stored", F.lit(True)).alias("s")
+    joined = stored_rows.join(merge_changes(changes).alias("c"), "incident_id", "full_outer")
+    stored, sent = F.col("_stored").isNotNull(), F.col("c.last").isNotNull()
+    when = F.col("c.request.requested_at")
+    asked = F.coalesce(when.isNotNull() & (stored | (when >= F.col("c.first.at.a"))), F.lit(False))
+    resolved = asked & (~sent | (when >= F.col("c.last.at.a")))
+    new = {name: F.when(sent, F.col(f"c.last.{name}")).otherwise(F.col(f"s.{name}")) for name in _SENT_FIELDS}
+    new |= {
+        "status": F.when(resolved, F.lit("RESOLVED")).otherwise(new["status"]),
+        "resolved_at": F.when(resolved, when).otherwise(new["resolved_at"]),
+        "detected_at": F.when(stored, F.col("s.detected_at")).otherwise(F.col("c.first.detected_at")),
+        "resolution_notes": F.when(asked, F.coalesce("c.request.resolution", F.lit(""))).otherwise(F.col("s.resolution_notes")),
+        "created_at": F.coalesce("s.created_at", "c.first.at.a"),
+        "updated_at": F.greatest("s.updated_at", "c.last.at.a"),
+    }
+    return joined.where(stored | sent).select(
+        "incident_id", *[new[name].alias(name) for name in STORE_COLUMNS if name != "incident_id"])
+
+
 SIMILAR_COLUMNS = [
     "incident_id",
     "severity",

@@ -32,7 +32,7 @@ from vigil.operators import (
 from vigil.sources import snapshots
 from vigil.sources.messages import write_messages
 from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, table_path
-from vigil.streaming.ingest import DEAD_LETTER_SCHEMA, IngestTables, ingest_batch, ingest_tables
+from vigil.streaming.ingest import IngestTables, ingest_batch
 
 UTC = dt.timezone.utc
 # Evaluation times of the monitoring and metric jobs (UTC).
@@ -91,31 +91,23 @@ def insert_if_absent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, target, SCHEMAS["event_log"])
 
 
-def _tables(spark: SparkSession, data_dir: str, root: str) -> IngestTables:
-    """Ingestion tables of a run; the event table's lookup index is shared."""
-    index_root = f"{session.work_root(spark)}/event_index"
-    return ingest_tables(spark, table_path(data_dir, "event_log"), root, index_root)
-
-
-def _ingest(spark: SparkSession, data_dir: str) -> IngestTables:
-    """Ingest the event topic of a data folder into a fresh run folder."""
-    session.prepare(spark)
-    tables = _tables(spark, data_dir, session.new_folder(spark, "ingest"))
-    tables.create(spark)
-    ingest_batch(_t(spark, data_dir, "event_messages"), tables)
+def _ingest(spark: SparkSession, data_dir: str, root: str) -> IngestTables:
+    """Ingest the event topic of a data folder; what it adds lies under ``root``."""
+    tables = IngestTables(table_path(data_dir, "event_log"), root)
+    ingest_batch(_t(spark, data_dir, "event_messages"), tables, stream="job", batch_id=0)
     return tables
 
 
 def ingest_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingestion; inserted rows are appended to the event table's new part."""
-    tables = _ingest(spark, data_dir)
-    return tables.committed(spark, tables.events, SCHEMAS["event_log"])
+    session.prepare(spark)
+    return _ingest(spark, data_dir, session.new_folder(spark, "ingest")).inserted(spark)
 
 
 def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters batch ingestion appends for rejected messages."""
-    tables = _ingest(spark, data_dir)
-    return tables.committed(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
+    session.prepare(spark)
+    return _ingest(spark, data_dir, session.new_folder(spark, "ingest")).dead_letters(spark)
 
 
 def ingest_hourly_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,12 +198,10 @@ def _metric_tables(events: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
     }
 
 
-def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def _refresh(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, IngestTables]:
     """Ingest, then recompute and upsert the metric rows of every touched date."""
-    tables = _tables(spark, data_dir, f"{root}/ingest")
-    tables.create(spark)
-    ingest_batch(_t(spark, data_dir, "event_messages"), tables)
-    inserted = tables.committed(spark, tables.events, SCHEMAS["event_log"])
+    tables = _ingest(spark, data_dir, f"{root}/ingest")
+    inserted = tables.inserted(spark)
     combined = tables.event_table(spark)
     touched = inserted.select(metrics.event_date().alias("date")).distinct()
     scoped = combined.filter(metrics.within_dates(touched))
@@ -233,15 +223,16 @@ def _refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     snapshots.write(metrics.upsert_metrics(base, cohorts, "cohort_date", now), retention_path)
     out_revenue = snapshots.read(spark, f"{root}/analytics_daily_revenue")
     out_funnel = snapshots.read(spark, f"{root}/analytics_user_funnel")
-    return (
+    refreshed = (
         touched.join(out_revenue.drop("created_at", "updated_at"), "date", "left")
         .join(out_funnel.drop("created_at", "updated_at"), "date", "left")
     )
+    return refreshed, tables
 
 
 def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return _refresh(spark, data_dir, session.new_folder(spark, "metrics"))
+    return _refresh(spark, data_dir, session.new_folder(spark, "metrics"))[0]
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,8 +564,7 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = M
     """
     session.prepare(spark)
     root = session.new_folder(spark, "nightly")
-    refreshed = _refresh(spark, data_dir, f"{root}/metrics")
-    tables = _tables(spark, data_dir, f"{root}/metrics/ingest")
+    refreshed, tables = _refresh(spark, data_dir, f"{root}/metrics")
     alerts = _alerts(spark, data_dir, as_of, root, tables.event_table(spark))
     snapshots.write(alerts, f"{root}/alerts")
     write_messages(quality.alert_messages(snapshots.read(spark, f"{root}/alerts")), f"{root}/checks_topic")
@@ -588,11 +578,9 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = M
         "msg_key", "msg_value", F.current_timestamp().alias("arrived_at"))
     decoded = store.decode_incidents(_t(spark, data_dir, "incident_messages").unionByName(published))
     snapshots.write(store.upsert_incidents(current, decoded).select(*store.STORE_COLUMNS), f"{root}/incident_store")
-    ingested = tables.committed(spark, tables.events, SCHEMAS["event_log"])
-    dead = tables.committed(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
     steps = [
-        ("events_inserted", ingested),
-        ("dead_letters", dead),
+        ("events_inserted", tables.inserted(spark)),
+        ("dead_letters", tables.dead_letters(spark)),
         ("metric_dates_refreshed", refreshed),
         ("quality_alerts", snapshots.read(spark, f"{root}/alerts")),
         ("incidents_detected", found),

@@ -8,7 +8,7 @@ WITH w AS (
     WHERE ingested_at > TIMESTAMPTZ '2026-12-28 11:00:00+00' AND ingested_at <= TIMESTAMPTZ '2026-12-28 12:00:00+00'
 ), r AS (
     SELECT 'user_id' AS column_name, u::DOUBLE / n::DOUBLE * 100 AS rate FROM w WHERE n > 0
-    UNION ALL SELECT 'event_time', t::DOUBLE / n::DOUBLE * 100 FROM w WHERE n > 0
+    UNION ALL SELECT 'timestamp', t::DOUBLE / n::DOUBLE * 100 FROM w WHERE n > 0
     UNION ALL SELECT 'event_type', e::DOUBLE / n::DOUBLE * 100 FROM w WHERE n > 0
 )
 SELECT column_name, rate AS null_rate_percent,

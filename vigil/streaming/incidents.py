@@ -1,51 +1,32 @@
-"""Streaming incident detection: a count window of failures per key.
-
-FAILED checks are keyed by ``(table_name, check_type)``; the state of a key
-is the number of groups already formed and the one or two checks still
-pending. Each micro-batch sorts a key's new checks by arrival, completes
-groups of three and carries the remainder, with no timeout. State lives in
-the checkpointed state store, so pending checks survive a restart.
-Completed groups are built into incidents with the batch rules and appended
-(by incident id, so a replayed batch adds nothing) and published as JSON.
+"""Streaming incident detection: a count window of failures per table and check type.
+
+FAILED checks of one ``(table_name, check_type)`` form groups of three in
+arrival order, whatever batches they come in. Each batch leaves the unfinished
+group of every key, and the next batch counts on from there, with no timeout.
+New failures are ranked as in batch detection, so a table with very many
+failures is spread over tasks.
+
+Every batch writes its groups, incidents and messages as its own part of the
+output tables; a repeated batch replaces them.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from vigil.functions.constants import GROUP_SIZE
-from vigil.operators.incidents import build_incidents, decode_checks, incident_messages
-from vigil.sources.messages import write_messages
-
-# Functions of this module run inside Python workers; ship them by value so
-# executors need only pandas and pyspark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CHECK_FIELDS = [
-    "check_id",
-    "table_name",
-    "check_type",
-    "check_time",
-    "threshold",
-    "actual_value",
-    "details_json",
-    "arrived_at",
-    "topic_partition",
-    "msg_offset",
-]
-GROUP_ROW_SCHEMA = (
-    "table_name string, check_type string, group_no bigint, rank bigint, check_id string, "
-    "check_time timestamp, threshold double, actual_value double, details_json string"
+
+from vigil.functions.constants import RULES_PROVIDER
+from vigil.operators.incidents import (
+    OPEN_GROUP_SCHEMA,
+    build_incidents,
+    continue_groups,
+    decode_checks,
+    finished_groups,
+    incident_messages,
+    unfinished_groups,
 )
-STATE_SCHEMA = "groups_done long, pending string"
+from vigil.sources.batches import read_batch, read_batches, start_batches, stream_id, write_batch
+
 INCIDENT_TABLE_SCHEMA = (
     "table_name string, check_type string, group_no bigint, incident_id string, "
     "severity string, status string, detected_at timestamp, resolved_at timestamp, "
@@ -53,146 +34,53 @@ INCIDENT_TABLE_SCHEMA = (
     "root_cause_explanation string, recommended_remediations array<string>, "
     "metadata_json string"
 )
+#: Where the check that completed the incident's group lies in its topic.
+POSITION_SCHEMA = "arrived_at timestamp, topic_partition int, msg_offset bigint"
 
 
-def _encode(rows: list[dict]) -> str:
-    def enc(v):
-        if isinstance(v, pd.Timestamp):
-            return {"ts": v.isoformat()}
-        if isinstance(v, float) and v != v:
-            return {"nan": True}
-        if isinstance(v, float) and v in (float("inf"), float("-inf")):
-            return {"inf": 1 if v > 0 else -1}
-        return v
-
-    return json.dumps([{k: enc(v) for k, v in r.items()} for r in rows])
-
-
-def _decode(text: str) -> list[dict]:
-    def dec(v):
-        if isinstance(v, dict):
-            if "ts" in v:
-                return pd.Timestamp(v["ts"])
-            if "nan" in v:
-                return float("nan")
-            if "inf" in v:
-                return float("inf") if v["inf"] > 0 else float("-inf")
-        return v
-
-    return [{k: dec(v) for k, v in r.items()} for r in json.loads(text)]
-
-
-def count_window(size: int = GROUP_SIZE):
-    """The stateful function: complete groups of ``size`` per key, carry the rest."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        tn_null, tn, check_type = key
-        table_name = None if tn_null else tn
-        done, pending = 0, []
-        if state.exists:
-            done, text = state.get
-            pending = _decode(text)
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.sort_values(["arrived_at", "topic_partition", "msg_offset"], kind="stable")
-        rows = pending + [
-            {k: (None if pd.isna(v) and not isinstance(v, float) else v) for k, v in r.items()}
-            for r in new[_CHECK_FIELDS].to_dict("records")
-        ]
-        out = []
-        while len(rows) >= size:
-            group, rows = rows[:size], rows[size:]
-            done += 1
-            for i, c in enumerate(group):
-                out.append(
-                    {
-                        "table_name": table_name,
-                        "check_type": check_type,
-                        "group_no": done,
-                        "rank": (done - 1) * size + i + 1,
-                        "check_id": c["check_id"],
-                        "check_time": c["check_time"],
-                        "threshold": c["threshold"],
-                        "actual_value": c["actual_value"],
-                        "details_json": c["details_json"],
-                    }
-                )
-        state.update((done, _encode(rows)))
-        columns = [f.split()[0] for f in GROUP_ROW_SCHEMA.split(", ")]
-        yield pd.DataFrame(out, columns=columns)
-
-    return step
-
-
-def groups_from_rows(rows: DataFrame) -> DataFrame:
-    """Group rows (one per check) back into the batch ``group_failures`` shape."""
-    item = F.struct(
-        "rank",
-        "check_id",
-        "table_name",
-        "check_type",
-        "check_time",
-        "threshold",
-        "actual_value",
-        "details_json",
-    )
-    g = rows.groupBy("table_name", "check_type", "group_no").agg(
-        F.sort_array(F.collect_list(item)).alias("checks")
-    )
-    return g.select(
-        "table_name",
-        "check_type",
-        "group_no",
-        F.transform("checks", lambda c: c["check_id"]).alias("check_ids"),
-        F.col("checks")[0]["check_time"].alias("first_check_time"),
-        F.element_at("checks", -1)["check_time"].alias("last_check_time"),
-        "checks",
-    )
-
+def detect_batch(
+    check_messages: DataFrame, tables: str, stream: str, batch_id: int, named_by_check: bool = False
+) -> DataFrame:
+    """Incidents that a batch of check messages completes; written, published and returned.
 
-def failure_groups_stream(check_messages: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
-    """Streaming rows of completed groups, one per check, from check messages."""
-    failed = (
-        decode_checks(check_messages)
-        .filter(F.col("status") == "FAILED")
-        .withColumns(
-            {
-                "_tn_null": F.col("table_name").isNull(),
-                "_tn": F.coalesce(F.col("table_name"), F.lit("")),
-            }
-        )
-    )
-    return failed.groupBy("_tn_null", "_tn", "check_type").applyInPandasWithState(
-        count_window(size),
-        GROUP_ROW_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    ``named_by_check`` gives an incident the id ``check-P-N``, from the topic
+    partition and offset of the check that completed it.
+    """
+    spark = check_messages.sparkSession
+    before = (
+        read_batch(spark, f"{tables}/unfinished", OPEN_GROUP_SCHEMA, stream, batch_id - 1)
+        if batch_id else spark.createDataFrame([], OPEN_GROUP_SCHEMA)
     )
-
-
-def start_detection_stream(
-    check_messages: DataFrame, incidents_path: str, topic_path: str, checkpoint: str
-):
-    """Start streaming detection; incidents go to a table and a topic folder."""
+    write_batch(continue_groups(decode_checks(check_messages), before), f"{tables}/groups", stream, batch_id)
+    groups = read_batch(spark, f"{tables}/groups", OPEN_GROUP_SCHEMA, stream, batch_id)
+    last = F.element_at("checks", -1)
+    position = [last[field.split()[0]].alias(field.split()[0]) for field in POSITION_SCHEMA.split(", ")]
+    incidents = build_incidents(finished_groups(groups), RULES_PROVIDER, *position)
+    if named_by_check:
+        incidents = incidents.withColumn("incident_id", F.format_string("check-%d-%d", "topic_partition", "msg_offset"))
+    write_batch(incidents, f"{tables}/incidents", stream, batch_id)
+    found = read_batch(spark, f"{tables}/incidents", f"{INCIDENT_TABLE_SCHEMA}, {POSITION_SCHEMA}", stream, batch_id)
+    write_batch(incident_messages(found), f"{tables}/incidents_topic", stream, batch_id)
+    # Last, as the next batch counts on from it.
+    write_batch(unfinished_groups(groups, before), f"{tables}/unfinished", stream, batch_id)
+    return found
+
+
+def detected_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """All incidents that streams writing to ``tables`` have detected."""
+    return read_batches(spark, f"{tables}/incidents", INCIDENT_TABLE_SCHEMA).dropDuplicates(["incident_id"])
+
+
+def start_detection_stream(check_messages: DataFrame, tables: str, checkpoint: str, available_now: bool = True):
+    """Start streaming detection; incidents go to a table and a topic under ``tables``.
+
+    The topic must deliver checks in arrival order. With ``available_now`` the stream
+    stops when its input is used up, else it runs until stopped.
+    """
     spark = check_messages.sparkSession
-    spark.createDataFrame([], INCIDENT_TABLE_SCHEMA).write.mode("ignore").parquet(incidents_path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        incidents = build_incidents(groups_from_rows(batch))
-        stored = spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(incidents_path)
-        new = incidents.join(stored.select("incident_id"), "incident_id", "left_anti").persist()
-        # Publish first: a batch cut off in between is published again, never lost.
-        write_messages(incident_messages(new), topic_path)
-        new.select(*[f.split()[0] for f in INCIDENT_TABLE_SCHEMA.split(", ")]).write.mode(
-            "append"
-        ).parquet(incidents_path)
-        new.unpersist()
-
-    return (
-        failure_groups_stream(check_messages)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(run)
-        .trigger(availableNow=True)
-        .start()
-    )
+        detect_batch(batch, tables, stream_id(spark, checkpoint), batch_id)
+
+    return start_batches(check_messages, run, checkpoint, available_now)
+

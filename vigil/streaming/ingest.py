@@ -1,245 +1,103 @@
 """Streaming ingestion of the event topic, restart-safe.
 
-Each micro-batch runs the batch ingestion rules against everything stored
-so far: the base event table plus the events this stream appended, and the
-keys claimed by valid messages of earlier batches. Lookups use an index of
-the base table's ids and keys partitioned by hash bucket, built once, so a
-batch reads only the buckets its messages fall in rather than the whole
-table. Outputs live in one folder:
-
-* ``events/``       - inserted events, append-only (the event table's new rows);
-* ``new_ids/``      - their ids, with the index's bucket as a column;
-* ``dead_letters/`` - dead-letter rows, append-only;
-* ``claimed_keys/`` - ``(msg_key, claimed_at)`` of the first valid message of
-  each key, with its bucket, so keys stay remembered across batches and
-  restarts.
-
-* ``commits/``      - ``(batch_id, attempt)`` of every finished batch.
-
-Every output row lies in the folder of the attempt that wrote it, and readers
-see only attempts that ``commits`` names, so a batch becomes visible as a
-whole with its one commit file. A batch that crashed half-way is simply run
-again; one that crashed after its commit is recognised by its id and not
-repeated. Late events are never dropped: there is no watermark on event time.
+Each batch runs the batch ingestion rules against everything stored so far:
+the base event table, the events that other batches appended and the keys
+that their valid messages claimed. Its outputs are its own part of these tables:
+
+* ``events/``       - inserted events, the event table's new rows;
+* ``dead_letters/`` - rejected messages;
+* ``claimed_keys/`` - keys of valid messages, so that keys stay taken;
+* ``outcomes/``     - what became of every message.
+
+A batch that was cut off and runs again looks past its own part and replaces
+it. Late events are never dropped: there is no watermark on event time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.common import arrival_order, instant
-from vigil.operators.ingest import (
-    BUCKET,
-    dead_letters,
-    id_bucket,
-    inserted_events,
-    mark_outcomes,
-)
-from vigil.sources import snapshots
+from vigil.functions.common import instant
+from vigil.operators.ingest import dead_letters, inserted_events, mark_outcomes
+from vigil.sources.batches import read_batches, start_batches, stream_id, write_batch
 from vigil.sources.tables import SCHEMAS
 
 DEAD_LETTER_SCHEMA = (
     "topic_partition int, msg_offset bigint, raw_json string, error_message string, "
     "ingested_at timestamp"
 )
-CLAIM_TYPE = "struct<a: timestamp, p: int, o: bigint>"
-CLAIM_SCHEMA = f"msg_key string, claimed_at {CLAIM_TYPE}, b int"
-ID_SCHEMA = "event_id string, b int"
-ATTEMPT = "attempt"
-COMMIT_SCHEMA = f"batch_id bigint, {ATTEMPT} string, outcomes string"
-# Bytes of stored events per index bucket; a bucket's ids and keys are a
-# small fraction of that, so each bucket folder stays a few tens of MB.
-BYTES_PER_BUCKET = 1 << 30
-MAX_BUCKETS = 65536
-
-
-def _table_state(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Total bytes and latest modification time of a stored table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(hpath).getLength()
-    files = fs.listFiles(hpath, True)
-    latest = 0
-    while files.hasNext():
-        latest = max(latest, files.next().getModificationTime())
-    return size, latest
-
-
-def index_buckets(size: int) -> int:
-    """Bucket count for the lookup index of a stored event table of ``size`` bytes."""
-    return int(min(MAX_BUCKETS, max(1, -(-size // BYTES_PER_BUCKET))))
 
 
 @dataclass(frozen=True)
 class IngestTables:
-    """Where a running ingestion keeps its state and outputs.
-
-    ``base_events`` is the stored event table; ``index`` holds its lookup
-    index (ids and message keys, partitioned by hash bucket ``b``), built
-    once and shared by every run against that table; ``root`` holds this
-    run's appended events, dead letters, new ids and key claims.
-    """
+    """The stored event table and the folder that ingestion adds its tables to."""
 
     base_events: str
     root: str
-    index: str
-    buckets: int
-
-    @property
-    def events(self) -> str:
-        return f"{self.root}/events"
-
-    @property
-    def dead_letters(self) -> str:
-        return f"{self.root}/dead_letters"
-
-    @property
-    def claimed_keys(self) -> str:
-        return f"{self.root}/claimed_keys"
-
-    @property
-    def new_ids(self) -> str:
-        return f"{self.root}/new_ids"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/commits"
-
-    def committed(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """Rows of one output that finished batches wrote."""
-        rows = spark.read.schema(f"{schema}, {ATTEMPT} string").parquet(path)
-        done = spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
-        return rows.join(done.select(ATTEMPT), ATTEMPT, "left_semi").drop(ATTEMPT)
-
-    def create(self, spark: SparkSession) -> None:
-        """Create the empty outputs and, if missing, the base table's index."""
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in (self.events, self.dead_letters, self.claimed_keys, self.new_ids, self.commits):
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(conf).mkdirs(folder)
+
+    def inserted(self, spark: SparkSession, before: tuple[str, int] | None = None) -> DataFrame:
+        """Events that ingestion has added; without those of the (stream, batch) ``before``."""
+        return read_batches(spark, f"{self.root}/events", SCHEMAS["event_log"], before)
+
+    def dead_letters(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, f"{self.root}/dead_letters", DEAD_LETTER_SCHEMA)
+
+    def event_table(self, spark: SparkSession, before: tuple[str, int] | None = None) -> DataFrame:
+        """The event table as stored now: base rows plus added rows."""
         base = spark.read.schema(SCHEMAS["event_log"]).parquet(self.base_events)
-        for name, rows in (
-            ("ids", base.select("event_id")),
-            ("keys", base.select(F.col("message_key").alias("msg_key")).filter(F.col("msg_key").isNotNull())),
-        ):
-            table = f"{self.index}/{name}"
-            if not snapshots.exists(spark, table):
-                key = rows.columns[0]
-                bucketed = rows.distinct().withColumn(BUCKET, id_bucket(F.col(key), self.buckets))
-                snapshots.write(bucketed.repartition(BUCKET), table, partition_by=[BUCKET])
-
-    def event_table(self, spark: SparkSession) -> DataFrame:
-        """The event table as stored now: base rows plus appended rows."""
-        schema = SCHEMAS["event_log"]
-        base = spark.read.schema(schema).parquet(self.base_events)
-        return base.unionByName(self.committed(spark, self.events, schema))
-
-    def known_ids(self, spark: SparkSession) -> DataFrame:
-        """Every stored event id, bucketed: base index plus this run's ids."""
-        base = snapshots.read(spark, f"{self.index}/ids", ID_SCHEMA)
-        return base.unionByName(self.committed(spark, self.new_ids, ID_SCHEMA))
-
-    def stored_keys(self, spark: SparkSession) -> DataFrame:
-        """Taken keys, bucketed: stored keys (no position) plus claims."""
-        base = snapshots.read(spark, f"{self.index}/keys", "msg_key string, b int").withColumn(
-            "claimed_at", F.lit(None).cast(CLAIM_TYPE)
-        )
-        # A finished batch came before any message of this one.
-        claims = self.committed(spark, self.claimed_keys, CLAIM_SCHEMA).withColumn(
-            "claimed_at", F.lit(None).cast(CLAIM_TYPE)
-        )
-        return base.unionByName(claims)
-
-
-def ingest_tables(spark: SparkSession, base_events: str, root: str, index_root: str) -> IngestTables:
-    """Tables of one ingestion run; the index of ``base_events`` lives under ``index_root``.
-
-    The index is keyed by the table's path, size and latest modification
-    time, so a table changed outside ingestion gets a fresh index.
-    """
-    size, modified = _table_state(spark, base_events)
-    ident = f"{base_events.rstrip('/')}|{size}|{modified}"
-    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
-    return IngestTables(base_events, root, f"{index_root}/{key}", index_buckets(size))
+        return base.unionByName(self.inserted(spark, before))
+
+    def taken_keys(self, spark: SparkSession, before: tuple[str, int] | None = None) -> DataFrame:
+        """Message keys of stored events and of valid messages, as ``msg_key``."""
+        claimed = read_batches(spark, f"{self.root}/claimed_keys", "msg_key string", before)
+        base = spark.read.schema(SCHEMAS["event_log"]).parquet(self.base_events)
+        return base.select(F.col("message_key").alias("msg_key")).unionByName(claimed)
 
 
-def ingest_batch(batch: DataFrame, tables: IngestTables, batch_id: int = 0) -> DataFrame:
-    """Ingest one batch of event messages; returns its per-message outcomes.
+def ingest_batch(messages: DataFrame, tables: IngestTables, stream: str, batch_id: int) -> DataFrame:
+    """Ingest one batch of event messages; returns what became of each message.
 
-    Lookups of ids and keys go through the bucketed index, so a batch reads
-    only the index buckets its messages fall in. The parsed messages and
-    the outcomes are written once as tables of the attempt and every output is
-    a scan of the outcomes, so the JSON is parsed once and a lost executor
-    recomputes nothing upstream. A batch id that is committed already returns
-    its recorded outcomes and writes nothing.
+    ``stream`` and ``batch_id`` name the batch for good: the same name replaces
+    what the batch stored before, another name adds to it.
     """
-    spark = batch.sparkSession
-    done = spark.read.schema(COMMIT_SCHEMA).parquet(tables.commits).filter(F.col("batch_id") == batch_id).first()
-    if done:
-        return spark.read.parquet(done["outcomes"])
-    attempt = uuid.uuid4().hex
-    work = f"{tables.root}/batches/{attempt}"
-    steps = iter(range(1_000_000))
-    written: list[str] = []
+    spark = messages.sparkSession
+    own = (stream, batch_id)
+    steps = iter(("parsed", "keyed"))
 
     def as_table(df: DataFrame) -> DataFrame:
-        written.append(f"{work}/step-{next(steps)}")
-        df.write.parquet(written[-1])
-        return spark.read.parquet(written[-1])
-
-    outcomes = as_table(
-        mark_outcomes(
-            batch,
-            tables.known_ids(spark),
-            stored_keys=tables.stored_keys(spark),
-            ingested_at=instant(dt.datetime.now(dt.timezone.utc)),
-            materialize=as_table,
-            buckets=tables.buckets,
-        )
+        # Written, so that the JSON is parsed once and a lost executor costs little.
+        folder = f"{tables.root}/{next(steps)}"
+        write_batch(df, folder, *own)
+        return spark.read.schema(df.schema).parquet(f"{folder}/stream={stream}/batch={batch_id}")
+
+    outcomes = mark_outcomes(
+        messages,
+        tables.event_table(spark, own),
+        stored_keys=tables.taken_keys(spark, own),
+        ingested_at=instant(dt.datetime.now(dt.timezone.utc)),
+        materialize=as_table,
     )
-
-    def put(rows: DataFrame, path: str) -> None:
-        rows.write.parquet(f"{path}/{ATTEMPT}={attempt}")
-
-    # New ids and claims are plain files that carry the bucket as a column: a
-    # few files per batch instead of one per touched bucket.
-    inserted = inserted_events(outcomes)
-    put(dead_letters(outcomes), tables.dead_letters)
-    put(inserted, tables.events)
-    put(inserted.select("event_id", id_bucket(F.col("event_id"), tables.buckets).alias(BUCKET)), tables.new_ids)
+    write_batch(outcomes, f"{tables.root}/outcomes", *own)
+    outcomes = spark.read.schema(outcomes.schema).parquet(f"{tables.root}/outcomes/stream={stream}/batch={batch_id}")
     claims = outcomes.filter(F.col("valid") & ~F.col("dropped") & F.col("msg_key").isNotNull())
-    put(
-        claims.select("msg_key", arrival_order().alias("claimed_at"))
-        .withColumn(BUCKET, id_bucket(F.col("msg_key"), tables.buckets)),
-        tables.claimed_keys,
-    )
-    spark.createDataFrame([(batch_id, attempt, written[-1])], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        tables.commits
-    )
+    write_batch(claims.select("msg_key"), f"{tables.root}/claimed_keys", *own)
+    write_batch(dead_letters(outcomes), f"{tables.root}/dead_letters", *own)
+    write_batch(inserted_events(outcomes), f"{tables.root}/events", *own)
     return outcomes
 
 
-def start_ingest_stream(
-    messages: DataFrame,
-    tables: IngestTables,
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Start the ingestion query on a streaming DataFrame of event messages."""
+def start_ingest_stream(messages: DataFrame, tables: IngestTables, checkpoint: str, available_now: bool = True):
+    """Start ingestion of a stream of event messages.
+
+    With ``available_now`` it stops when its input is used up, else it runs until stopped.
+    """
     spark = messages.sparkSession
-    tables.create(spark)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, tables, batch_id)
+        ingest_batch(batch, tables, stream_id(spark, checkpoint), batch_id)
 
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(messages, run, checkpoint, available_now)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.metrics import daily_revenue, within_dates
 from vigil.sources import snapshots
+from vigil.sources.batches import start_batches, stream_id
 from vigil.streaming.ingest import IngestTables, ingest_batch
 
 
@@ -31,24 +32,19 @@ def start_revenue_stream(
     tables: IngestTables,
     revenue_table: str,
     checkpoint: str,
+    available_now: bool = True,
 ):
     """Start ingestion plus revenue upkeep on a stream of event messages."""
     spark = messages.sparkSession
-    tables.create(spark)
     if not snapshots.exists(spark, revenue_table):
         snapshots.write(daily_revenue(tables.event_table(spark)), revenue_table)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        outcomes = ingest_batch(batch, tables, batch_id)
+        outcomes = ingest_batch(batch, tables, stream_id(spark, checkpoint), batch_id)
         dates = outcomes.filter(F.col("outcome").isin("inserted", "skipped")).select(
             F.to_date("event_time").alias("date")
         )
         current = snapshots.read(spark, revenue_table)
         snapshots.write(refresh_revenue(tables.event_table(spark), current, dates), revenue_table)
 
-    return (
-        messages.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(run)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_batches(messages, run, checkpoint, available_now)
