@@ -107,3 +107,48 @@ def test_depth_limit_gives_the_near_part_of_the_full_walk(spark):
     for limit in range(6):
         near = {tuple(r) for r in lineage.impact_analysis(edges, "a", limit).collect()}
         assert near == {r for r in full if r[2] <= limit}
+
+
+def test_incident_origins(spark, case):
+    d, edges, _ = case
+    against = defaultdict(set)  # from a table to the jobs that write it, from a job to the tables it reads
+    for e in edges:
+        if e["src_label"] == "Job" and e["dst_label"] == "Table":
+            job, table = ("Job", e["src_name"]), ("Table", e["dst_name"])
+            if e["rel"] == "WRITES_TO":
+                against[table].add(job)
+            elif e["rel"] == "READS_FROM":
+                against[job].add(table)
+    opened = [i for i in ref.rows(d, "incident_store") if i["status"] == "OPEN"]
+    for i in opened:
+        i["tables"] = {t for t in (i["affected_components"] or "").split(",") if t and t not in ref.CHECK_TYPES}
+        i["at"] = None if i["detected_at"] is None else ref.naive(i["detected_at"])
+    failed = {}
+    for i in opened:
+        for t in i["tables"] if i["at"] else ():
+            failed[t] = min(failed.get(t, i["at"]), i["at"])
+    above = {t: {n: x for (kind, n), x in ref.bfs(against, ("Table", t)).items() if kind == "Table"}
+             for t in set().union(*(i["tables"] for i in opened))}
+    expected = {}
+    for i in opened:
+        depth = {}
+        for t in i["tables"]:
+            for name, steps in above[t].items():
+                if name not in i["tables"]:
+                    depth[name] = min(steps, depth.get(name, steps))
+        suspects = sorted((failed[n], x, n.encode()) for n, x in depth.items() if i["at"] and n in failed and failed[n] < i["at"])
+        at, steps, name = suspects[0] if suspects else (None, None, None)
+        expected[i["incident_id"]] = (len(suspects), name and name.decode(), at, steps)
+    got = {r.incident_id: (r.suspect_count, r.origin_table, r.origin_detected_at and ref.naive(r.origin_detected_at), r.depth)
+           for r in jobs.incident_origins(spark, d).collect()}
+    assert got == expected
+    assert any(count for count, *_ in expected.values())
+
+
+def test_wide_jobs_cost_their_edges_not_pairs(spark):
+    """A made-up job with 3,000 inputs and 3,000 outputs."""
+    edges = [("Job", "wide", rel, "Table", f"{side}{i}") for rel, side in (("READS_FROM", "in"), ("WRITES_TO", "out")) for i in range(3000)]
+    graph = spark.createDataFrame(edges, ["src_label", "src_name", "rel", "dst_label", "dst_name"])
+    found = lineage.impact_analysis(graph, "in7")
+    assert found.groupBy("node_type", "distance").count().orderBy("distance").collect() == [("Job", 1, 1), ("Table", 2, 3000)]
+    assert lineage.cycle_members(graph.limit(10)).count() == 0

@@ -34,12 +34,12 @@ def event_date(col: str = "event_time") -> Column:
     return F.to_date(F.col(col))
 
 
-def order_amount(properties_json: Column) -> Column:
-    """An order's amount: a JSON number, or a string holding a plain decimal.
+def amount(properties_json: Column, name: str = "order_amount") -> Column:
+    """The amount in a property: a JSON number, or a string holding a plain decimal.
 
     Junk text, empty strings, null and missing amounts give null.
     """
-    value = F.try_variant_get(F.try_parse_json(properties_json), "$.order_amount", "variant")
+    value = F.try_variant_get(F.try_parse_json(properties_json), f"$.{name}", "variant")
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
     return (
@@ -73,7 +73,7 @@ def within_dates(dates: DataFrame, column: str = "event_time") -> Column:
 def orders_with_amount(events: DataFrame) -> DataFrame:
     """Placed orders with their date and parsed amount (null when missing)."""
     return events.filter(F.col("event_type") == "ORDER_PLACED").select(
-        event_date().alias("date"), order_amount(F.col("properties_json")).alias("amount")
+        event_date().alias("date"), amount(F.col("properties_json")).alias("amount")
     )
 
 
@@ -206,7 +206,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = F.lit(gap_minutes * 60_000_000).cast("bigint")
     at = F.unix_micros("event_time")
     counts = {"view_count": "PRODUCT_VIEWED", "order_count": "ORDER_PLACED", "payment_count": "PAYMENT_PROCESSED"}
-    spent = F.when(F.col("event_type") == "ORDER_PLACED", order_amount(F.col("properties_json")))
+    spent = F.when(F.col("event_type") == "ORDER_PLACED", amount(F.col("properties_json")))
     slots = events.where("user_id is not null").groupBy("user_id", (at - F.pmod(at, gap)).alias("slot")).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count("*").alias("event_count"),

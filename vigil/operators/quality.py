@@ -245,7 +245,11 @@ def numbers_json(details: Column) -> Column:
     return F.regexp_replace(F.to_json(details), r'"(-?Infinity|NaN)"', "$1")
 
 
-def _as_checks(df: DataFrame, check_type: str, details: Column, discriminator: Column) -> DataFrame:
+def as_checks(df: DataFrame, check_type: str, details: Column, discriminator: Column) -> DataFrame:
+    """Graded rows (``table_name, checked_at, status, threshold, actual_value``) in the shape of all checks.
+
+    ``discriminator`` tells apart checks of one table and time.
+    """
     out = df.withColumns({"check_type": F.lit(check_type), "details_json": details})
     return out.withColumn(
         "check_id",
@@ -260,20 +264,20 @@ def quality_alerts(
 
     ``check_id`` is a hash of the check's natural key, so a rerun agrees.
     """
-    row_counts = _as_checks(
+    row_counts = as_checks(
         anomalies.withColumn("checked_at", F.col("observed_at")),
         "ROW_COUNT_ANOMALY",
         numbers_json(F.struct("baseline_count", "current_count", "change_percent")),
         F.col("current_count"),
     )
     at = instant(as_of)
-    null_checks = _as_checks(
+    null_checks = as_checks(
         rates.withColumns({"table_name": F.lit(RAW_EVENTS_TABLE), "checked_at": at}),
         "NULL_RATE",
         F.to_json(F.struct("column_name", "null_rate_percent")),
         F.col("column_name"),
     )
-    drift_checks = _as_checks(
+    drift_checks = as_checks(
         drift.withColumns({"table_name": F.lit(RAW_EVENTS_TABLE), "checked_at": at}),
         "SCHEMA_DRIFT",
         F.to_json(F.struct("unexpected_schema_version", "occurrence_count"), {"ignoreNullFields": "false"}),

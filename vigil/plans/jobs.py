@@ -20,11 +20,13 @@ from vigil.functions.common import arrival_order, instant
 from vigil.functions.constants import RAW_EVENTS_TABLE
 from vigil.operators import (
     classifier,
+    distributions,
     enrich,
     incidents,
     ingest,
     lineage,
     metrics,
+    outages,
     quality,
     sketches,
     store,
@@ -356,6 +358,21 @@ def row_count_trend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_count_trend_anomalies(_t(spark, data_dir, "count_snapshots"), TREND_ORIGIN)
 
 
+def value_distribution_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shifts in order and payment amounts; those that don't pass are published as checks."""
+    events = _t(spark, data_dir, "event_log")
+    root = session.new_folder(spark, "distributions")
+    snapshots.write(distributions.distribution_checks(events), f"{root}/checks")
+    checks = snapshots.read(spark, f"{root}/checks")
+    write_messages(quality.alert_messages(distributions.distribution_alerts(checks)), f"{root}/checks_topic")
+    return checks
+
+
+def quality_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each monitored table was failing a kind of check, from the first failure to the next pass."""
+    return outages.quality_outages(incidents.decode_checks(_t(spark, data_dir, "check_messages")))
+
+
 # ---------------------------------------------------------------- incidents
 
 def decode_check_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,12 +564,19 @@ def undeclared_lineage_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.undeclared_nodes(_t(spark, data_dir, "lineage_nodes"), _edges(spark, data_dir))
 
 
+def _open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open incidents with the tables that they name."""
+    return _t(spark, data_dir, "incident_store").filter(F.col("status") == "OPEN").select(
+        "incident_id", "detected_at", store.incident_tables(F.col("affected_components")).alias("tables"))
+
+
 def incident_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    open_incidents = _t(spark, data_dir, "incident_store").filter(F.col("status") == "OPEN")
-    named = open_incidents.select(
-        "incident_id", store.incident_tables(F.col("affected_components")).alias("tables")
-    )
-    return lineage.blast_radius(named, _edges(spark, data_dir))
+    return lineage.blast_radius(_open_incidents(spark, data_dir), _edges(spark, data_dir))
+
+
+def incident_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each open incident, the upstream table that failed first, as its likely origin."""
+    return lineage.incident_origins(_open_incidents(spark, data_dir), _edges(spark, data_dir))
 
 
 # ---------------------------------------------------------------- scheduled round
