@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.constants import RAW_EVENTS_TABLE
-from vigil.operators.metrics import amount
+from vigil.operators.metrics import amount_of
 from vigil.operators.quality import as_checks
 
 #: Monitored property by the type of the events that carry it.
@@ -24,14 +24,14 @@ _KEY = ["column_name", "check_date"]
 
 def value_counts(events: DataFrame) -> DataFrame:
     """How often each amount was ingested per day: ``column_name, date, value, n``."""
-    name = value = None
-    for event_type, column in MONITORED.items():
-        hit = F.col("event_type") == event_type
-        name = (F.when if name is None else name.when)(hit, F.lit(column))
-        value = (F.when if value is None else value.when)(hit, amount(F.col("properties_json"), column))
-    rows = events.where(F.col("event_type").isin(*MONITORED)).select(
-        name.alias("column_name"), F.to_date("ingested_at").alias("date"), value.alias("value"))
-    return rows.where("value is not null").groupBy("column_name", "date", "value").agg(F.count("*").alias("n"))
+    first, second = MONITORED
+    is_first, document = F.col("event_type") == first, F.try_parse_json("properties_json")
+    held = [F.try_variant_get(document, f"$.{MONITORED[kind]}", "variant") for kind in (first, second)]
+    rows = events.where(F.col("event_type").isin(first, second)).select(
+        F.when(is_first, F.lit(MONITORED[first])).otherwise(F.lit(MONITORED[second])).alias("column_name"),
+        F.to_date("ingested_at").alias("date"), F.when(is_first, held[0]).otherwise(held[1]).alias("held"))
+    counts = rows.groupBy("column_name", "date", amount_of(F.col("held")).alias("value")).agg(F.count("*").alias("n"))
+    return counts.where("value is not null")
 
 
 def greatest_distances(sides: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def distribution_checks(events: DataFrame, days: int = BASELINE_DAYS) -> DataFra
         .agg(F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("own"),
              F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("earlier"))
     )
-    found = greatest_distances(sides)
+    # Read twice below; a checkpoint keeps events from being parsed twice.
+    found = greatest_distances(sides.checkpoint())
     pairs = F.col("value_count").cast("decimal(19,0)") * F.col("baseline_count").cast("decimal(19,0)")
     status = (
         F.when(F.col("gap") * 100 > pairs * FAILED_PCT, F.lit("FAILED"))

@@ -39,7 +39,11 @@ def amount(properties_json: Column, name: str = "order_amount") -> Column:
 
     Junk text, empty strings, null and missing amounts give null.
     """
-    value = F.try_variant_get(F.try_parse_json(properties_json), f"$.{name}", "variant")
+    return amount_of(F.try_variant_get(F.try_parse_json(properties_json), f"$.{name}", "variant"))
+
+
+def amount_of(value: Column) -> Column:
+    """The amount that a variant holds, as in ``amount``."""
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
     return (

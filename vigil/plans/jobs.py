@@ -19,6 +19,7 @@ from vigil import session
 from vigil.functions.common import arrival_order, instant
 from vigil.functions.constants import RAW_EVENTS_TABLE
 from vigil.operators import (
+    buyers,
     classifier,
     distributions,
     enrich,
@@ -32,7 +33,7 @@ from vigil.operators import (
     store,
 )
 from vigil.sources import snapshots
-from vigil.sources.messages import write_messages
+from vigil.sources.messages import send_records, topic_records, write_messages
 from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, table_path
 from vigil.streaming.ingest import IngestTables, ingest_batch
 
@@ -40,11 +41,13 @@ UTC = dt.timezone.utc
 # Evaluation times of the monitoring and metric jobs (UTC).
 MONITOR_AS_OF = dt.datetime(2026, 12, 28, 12, 0, 0)
 COUNTS_AS_OF = dt.datetime(2026, 12, 29, 0, 0, 0)
+BUYERS_CUT = dt.datetime(2026, 12, 22, 0, 0, 0)
 RETENTION_AS_OF = dt.date(2026, 12, 29)
 HISTORY_FIRST = dt.datetime(2026, 10, 1, 1, 0, 0)
 HISTORY_LAST = dt.datetime(2026, 12, 29, 0, 0, 0)
 TREND_ORIGIN = dt.datetime(2026, 10, 1, 0, 0, 0, tzinfo=UTC)
 RETENTION_LOOKBACK_DAYS = 30
+CHECKS_TOPIC, INCIDENTS_TOPIC = "data-quality-checks", "incidents"
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -251,6 +254,11 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, f"{root}/analytics_daily_revenue")
 
 
+def next_week_buyers(spark: SparkSession, data_dir: str, cut: dt.datetime = BUYERS_CUT) -> DataFrame:
+    """Every known user's probability of an order in the coming week."""
+    return buyers.score_buyers(_t(spark, data_dir, "event_log"), cut)
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_daily_active_users(_t(spark, data_dir, "event_log"))
 
@@ -431,6 +439,24 @@ def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def service_topic_records(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = MONITOR_AS_OF, broker: dict[str, str] | None = None
+) -> DataFrame:
+    """A monitoring round's alerts and all detected incidents, sent to their topics.
+
+    ``broker`` holds a message broker's options; without it the records go to a folder.
+    """
+    session.prepare(spark)
+    root = session.new_folder(spark, "service_topics")
+    alerts = topic_records(CHECKS_TOPIC, quality.alert_messages(_alerts(spark, data_dir, as_of, root)))
+    found = topic_records(INCIDENTS_TOPIC, incidents.incident_messages(build_incidents(spark, data_dir)))
+    # Written first, so that what is returned is what was sent.
+    snapshots.write(alerts.unionByName(found), f"{root}/records")
+    records = snapshots.read(spark, f"{root}/records")
+    send_records(records, f"{root}/topics", broker)
+    return records
+
+
 def events_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     history = quality.null_rate_history(_t(spark, data_dir, "event_log"), HISTORY_FIRST, HISTORY_LAST)
     return incidents.group_null_rate_failures(history)

@@ -43,3 +43,21 @@ def from_kafka(df: DataFrame) -> DataFrame:
 def write_messages(messages: DataFrame, path: str) -> None:
     """Append keyed messages to a topic folder (a file-based topic sink)."""
     messages.write.mode("append").parquet(path)
+
+
+def topic_records(topic: str, messages: DataFrame) -> DataFrame:
+    """Keyed messages (``msg_key``, ``msg_value``) as records of a topic: ``topic, key, value``."""
+    return messages.select(F.lit(topic).alias("topic"), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def send_records(records: DataFrame, folder: str, broker: dict[str, str] | None = None, sink: str = "kafka") -> None:
+    """Send records to the topics they name.
+
+    ``broker`` holds the options of a message broker's sink, such as
+    ``kafka.bootstrap.servers``; without it, records are appended to ``folder``, a
+    subfolder per topic. A broker may get a record again when a task is retried.
+    """
+    if broker:
+        records.write.format(sink).options(**broker).mode("append").save()
+    else:
+        records.write.partitionBy("topic").mode("append").parquet(folder)
