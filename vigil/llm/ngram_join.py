@@ -3,8 +3,9 @@
 Two documents link when the Jaccard similarity of their sets of 5-word
 shingles is 0.75 or more; a group is what links connect.
 
-1. A sketch of all documents' shingles estimates how many documents have each,
-   which orders shingles from rare to common.
+1. Shingles are ordered from rare to common: first those of one document only,
+   by a filter of fixed size, then the others by a sketch of how many documents
+   have them.
 2. Every document keeps a prefix of its ordered set. Linked documents share at
    least one shingle of their shortest sufficient prefixes, and ``l`` shingles
    when both prefixes are ``l - 1`` longer. A document whose prefix promises
@@ -12,7 +13,9 @@ shingles is 0.75 or more; a group is what links connect.
 3. Equal sets are one node from here on. Each node is brought together with
    the node that has most of its smallest shingle hashes, and with others
    there; large groups of near copies fall together at linear cost.
-4. Nodes of different groups that share enough prefix shingles, and whose
+4. Where groups share a prefix shingle, one node of each is compared, which
+   joins most groups that belong together.
+5. Nodes of different groups that share enough prefix shingles, and whose
    places in both sets still allow the needed overlap, are compared too.
    After that no link between two groups can be missing. Each place knows the
    shingles before it, so a pair is listed for its first shared shingles only.
@@ -48,15 +51,17 @@ LEVEL, MAX_LEVEL = 3, 6
 #: Preceding shingles that each place in a prefix knows.
 BEFORE = 10
 GROUP_ROWS = 256
-#: Sizes of the filters for documents (1 MB) and shingles (8 MB).
-DOC_BITS, SHINGLE_BITS = 1 << 23, 1 << 26
+#: Sizes of the filters for documents (1 MB), shared prefix shingles (8 MB) and repeated shingles (32 MB).
+DOC_BITS, SHINGLE_BITS, REPEATED_BITS = 1 << 23, 1 << 26, 1 << 28
+#: Shingles that a task gathers before it passes them on.
+BLOCK_SHINGLES = 2_000_000
 
 
 class _WordHashes(dict):
     """64-bit hash per word, remembered for the words to come."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
@@ -114,21 +119,98 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.concatenate([found.get(p, np.zeros(SLOTS // PARTS, np.uint64)) for p in range(PARTS)]).astype(np.int64)
 
 
+def set_key(found: np.ndarray) -> int:
+    """A key that equal sets share."""
+    return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def repeated_shingles(docs: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for every shingle that different sets have.
+
+    Tasks send the sorted places of their shingles, with a byte that tells the
+    sets apart: about three bytes a shingle. Each part of the filter is then made in
+    memory of fixed size. Chance hits only make a shingle look more common.
+    """
+    part_bits = REPEATED_BITS // PARTS
+
+    def packed(sets: list[np.ndarray], tags: list[int]) -> pa.RecordBatch:
+        at = (np.concatenate(sets) >> np.uint64(64 - REPEATED_BITS.bit_length() + 1)).astype(np.uint32)
+        tag = np.repeat(np.array(tags, dtype=np.uint8), [len(s) for s in sets])
+        order = np.argsort(at, kind="stable")
+        at, tag = at[order], tag[order]
+        cuts = np.searchsorted(at, np.arange(PARTS + 1) * part_bits)
+        places = []
+        for low, high in zip(cuts, cuts[1:]):
+            # Gaps between neighbours are small, so their upper bytes nearly vanish.
+            gaps = np.diff(at[low:high], prepend=at[low:low + 1]).astype("<u4").view(np.uint8).reshape(-1, 4)
+            places.append(pa.compress(gaps.T.tobytes(), codec="zstd", asbytes=True) if high > low else b"")
+        first = [int(at[low]) if high > low else 0 for low, high in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(range(PARTS), pa.int32()), pa.array(first, pa.int64()), pa.array(places, pa.binary()),
+             pa.array([tag[low:high].tobytes() for low, high in zip(cuts, cuts[1:])], pa.binary())],
+            ["part", "first", "places", "tags"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, tags, size = [], [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                found = shingles(text.as_py())
+                sets.append(found)
+                tags.append(set_key(found) % 255 + 1)
+                size += len(found)
+                if size >= BLOCK_SHINGLES:
+                    yield packed(sets, tags)
+                    sets, tags, size = [], [], 0
+        if sets:
+            yield packed(sets, tags)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for part, first, places, tags in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part not in seen:
+                    seen[part] = np.zeros(part_bits, np.uint8), np.zeros(part_bits, bool)
+                if not tags:
+                    continue
+                owner, shared = seen[part]
+                tag = np.frombuffer(tags, np.uint8)
+                planes = np.frombuffer(pa.decompress(places, 4 * len(tag), codec="zstd", asbytes=True), np.uint8)
+                gaps = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+                at = np.cumsum(gaps, dtype=np.int64) + first - part * part_bits
+                new = owner[at] == 0
+                owner[at[new]] = tag[new]
+                shared[at[owner[at] != tag]] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.int32()),
+             pa.array([np.packbits(shared, bitorder="little").tobytes() for _, shared in seen.values()], pa.binary())],
+            ["part", "bits"])
+
+    found = docs.select("text").mapInArrow(gather, "part int, first bigint, places binary, tags binary").repartition(
+        PARTS, "part").mapInArrow(combine, "part int, bits binary")
+    table = np.zeros((PARTS, part_bits // 8), np.uint8)
+    for row in found.toLocalIterator():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
 def needed(n: int) -> int:
     """Least overlap of a set of ``n`` with any set it links with."""
     return -(-NUMERATOR * n // DENOMINATOR)
 
 
-def prefix(found: np.ndarray, excess: np.ndarray) -> tuple[int, np.ndarray]:
+def prefix(found: np.ndarray, excess: np.ndarray, repeated: np.ndarray) -> tuple[int, np.ndarray]:
     """The document's level and its prefix, rare shingles first.
 
-    ``excess`` is, per slot, the order of magnitude by which more documents than usual have it.
+    ``excess`` is, per slot, the order of magnitude by which more documents than usual have it;
+    ``repeated`` has the bits of shingles that several documents have.
     """
     n = len(found)
-    rarity = excess[_slot(found)]
-    order = np.argsort(rarity, kind="stable")
+    at = found >> np.uint64(64 - (8 * len(repeated)).bit_length() + 1)
+    several = repeated[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+    common = excess[_slot(found)]
+    order = np.lexsort((common, several))
     shortest = n - needed(n) + 1
-    cost = float(np.exp2(rarity[order[:shortest]]).mean())  # candidates expected per shingle
+    cost = float(np.exp2(common[order[:shortest]]).mean())  # candidates expected per shingle
     level = min(LEVEL + int(math.log2(cost) / 2), MAX_LEVEL, needed(n))
     return level, found[order[:shortest + level - 1]]
 
@@ -138,7 +220,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     counts = document_frequencies(docs)
     usual = np.median(counts)
     excess = np.log2(np.maximum(counts - usual - 4 * math.sqrt(usual) - 2, 1)).astype(np.int8)
-    shared = docs.sparkSession.sparkContext.broadcast(excess)
+    shared = docs.sparkSession.sparkContext.broadcast((excess, repeated_shingles(docs)))
     numbers = pa.list_(pa.int64())
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +230,12 @@ def profiles(docs: DataFrame) -> DataFrame:
                 rows, out = batch.slice(first, 500), []
                 for text in rows.column(1).to_pylist():
                     found = shingles(text)
-                    key = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+                    key = set_key(found)
                     if not len(found) or key in seen:
                         out.append((len(found), key, None, None, None))
                         continue
                     seen.add(key)
-                    level, start = prefix(found, shared.value)
+                    level, start = prefix(found, *shared.value)
                     out.append((len(found), key, level, found[:HEADS].view(np.int64), start.view(np.int64)))
                 types = [pa.int64(), pa.int64(), pa.int32(), numbers, numbers]
                 yield pa.RecordBatch.from_arrays(
@@ -289,9 +371,22 @@ def shared_places(profile: DataFrame, groups: DataFrame) -> DataFrame:
         places, "key bigint, n bigint, level int, c bigint, at int, token bigint, before array<bigint>")
 
 
-def remaining_pairs(profile: DataFrame, groups: DataFrame) -> DataFrame:
+def group_pairs(held: DataFrame) -> DataFrame:
+    """Pairs of keys that stand for groups where these share a prefix shingle."""
+    stand = held.groupBy("token", "c").agg(F.min("key").alias("key"))
+    first = stand.groupBy("token").agg(F.min("key").alias("pivot"))
+    # Each group meets the first one of the shingle, so a common shingle costs no more than its groups.
+    return stand.join(first, "token").where("key != pivot").select("key", "pivot").distinct()
+
+
+def regrouped(held: DataFrame, groups: DataFrame) -> DataFrame:
+    """The same places with each key's group as ``groups`` has it."""
+    return held.join(groups, F.col("key") == F.col("node"), "left").withColumn(
+        "c", F.coalesce("component", "c")).select(held.columns)
+
+
+def remaining_pairs(held: DataFrame) -> DataFrame:
     """Pairs of keys of different groups that may still link."""
-    held = keep(shared_places(profile, groups), "shared-places")
     x, y = held.alias("x"), held.alias("y")
     level = F.least("x.level", "y.level")
     return (
@@ -317,8 +412,10 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     profile = keep(profiles(docs), "profiles")
     nodes = keep(profile.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "nodes")
     links = keep(compare(docs, nodes, keep(near_pivots(profile), "pairs"), among=True), "links")
-    pairs = keep(remaining_pairs(profile, connected_components(links)), "pairs")
-    groups = connected_components(links.unionAll(compare(docs, nodes, pairs)))
+    held = keep(shared_places(profile, connected_components(links)), "shared-places")
+    links = keep(links.unionAll(compare(docs, nodes, keep(group_pairs(held), "pairs"))), "links")
+    held = keep(regrouped(held, connected_components(links)), "shared-places")
+    groups = connected_components(links.unionAll(compare(docs, nodes, keep(remaining_pairs(held), "pairs"))))
     member = profile.select("doc_id", "n", "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("c"))
     member = keep(member, "members")
