@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from vigil.llm import conversation_trie, hard_negatives, simhash_groups
+from vigil.llm import conversation_trie, hard_negatives, simhash_groups, top_k_search
 from vigil.llm.tables import ready
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, path string, n int"
@@ -178,3 +178,9 @@ def test_fields_hold_several_candidates():
 def test_nothing_to_mine(spark):
     table = ready(spark).createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert hard_negatives.mine(table, F.lit(True)).count() == 0
+
+
+def test_vectors_without_an_id_are_left_out_of_a_search(spark):
+    rows = [(None, [1.0]), (1, [1.0]), (2, [2.0])]
+    found = top_k_search.top_k(ready(spark).createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.lit(True))
+    assert sorted((r.query_id, r.vec_id) for r in found.collect()) == [(1, 2), (2, 1)]

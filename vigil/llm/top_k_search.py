@@ -26,10 +26,10 @@ _PACKED = "ids binary, components binary, width int"
 
 
 def quantised(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id`` and ``v`` = floor(256 * x); vectors with null or non-finite components are left out."""
+    """``id`` and ``v`` = floor(256 * x); rows with a null id or null or non-finite components are left out."""
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    return rows.where(F.col("v").isNotNull() & F.coalesce(finite, F.lit(False))).withColumn(
+    return rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & F.coalesce(finite, F.lit(False))).withColumn(
         "v", F.transform("v", lambda x: F.floor(256 * x)))
 
 
