@@ -163,3 +163,16 @@ def test_batches_of_any_streams_add_up(spark, case):
     assert got == {(o["topic_partition"], o["msg_offset"]): o["outcome"] for o in outcomes}
     assert tables.inserted(spark).count() == sum(o["outcome"] == "inserted" for o in outcomes)
     assert tables.dead_letters(spark).count() == sum(o["outcome"] == "dead" for o in outcomes)
+
+
+def test_dead_letter_replay(spark, case):
+    d, _, _ = case
+    letters = sorted(ref.rows(d, "dead_letters"), key=lambda r: (ref.naive(r["ingested_at"]), r["letter_id"]))
+    judged = {}
+    messages = [{"topic_partition": 0, "msg_offset": i, "msg_key": None, "msg_value": r["raw_json"], "arrived_at": r["ingested_at"]}
+                for i, r in enumerate(letters)]
+    names = {"inserted": "INSERTED", "skipped": "SKIPPED", "dead": "DEAD"}
+    for o in ref.event_outcomes(messages, ref.rows(d, "event_log")):
+        judged[letters[o["msg_offset"]]["letter_id"]] = (names[o["outcome"]], o["fields"]["event_id"] if o["outcome"] == "inserted" else None)
+    got = {r.letter_id: (r.outcome, r.event_id) for r in jobs.dead_letter_replay(spark, d).collect()}
+    assert got == judged

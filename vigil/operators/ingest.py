@@ -238,6 +238,27 @@ def dead_letters(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def replay_letters(letters: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Judge dead letters by today's rules: ``letter_id``, ``outcome`` and the event columns.
+
+    Letters count in order of ``ingested_at``, ties by ``letter_id``. The outcome is ``DEAD`` for
+    letters that are still invalid, ``SKIPPED`` if the event is stored or an earlier letter
+    holds it, else ``INSERTED``; only the latter have an event. Letters keep no message
+    key, so ``event_id`` alone tells duplicates.
+    """
+    messages = letters.select(
+        "letter_id", F.lit(None).cast("string").alias("msg_key"), F.col("raw_json").alias("msg_value"),
+        F.col("ingested_at").alias("arrived_at"))
+    judged = checkpointed(normalize_events(validate_events(parse_events(messages))))
+    order = F.struct("arrived_at", "letter_id")
+    first = judged.where("valid").groupBy("event_id").agg(F.min(order)["letter_id"].alias("letter_id"))
+    known = event_log.select("event_id").join(first.select("event_id"), "event_id", "left_semi").distinct()
+    new = first.join(known, "event_id", "left_anti").select("letter_id", F.lit(True).alias("_new"))
+    outcome = F.when(~F.col("valid"), "DEAD").when(F.col("_new"), "INSERTED").otherwise("SKIPPED")
+    event = [F.when(F.col("_new"), F.col(c)).alias(c) for c in EVENT_COLUMNS if c != "message_key"]
+    return judged.join(new, "letter_id", "left").select("letter_id", outcome.alias("outcome"), *event)
+
+
 def first_write_wins(candidates: DataFrame, key: str, order: Column) -> DataFrame:
     """One row per key: the row with the least ``order`` (partial aggregation)."""
     cols = [c for c in candidates.columns]

@@ -33,6 +33,7 @@ from vigil.operators import (
     store,
 )
 from vigil.sources import snapshots
+from vigil.sources.batches import read_batch, write_batch
 from vigil.sources.messages import send_records, topic_records, write_messages
 from vigil.sources.tables import EVENT_COLUMNS, SCHEMAS, read_table, table_path
 from vigil.streaming.ingest import IngestTables, ingest_batch
@@ -115,6 +116,25 @@ def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, session.new_folder(spark, "ingest")).dead_letters(spark)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-ingest stored dead letters under today's rules.
+
+    Inserted events go to the event table's new part; letters that are still invalid stay
+    dead letters. A rerun replaces both, so it adds no duplicates.
+    """
+    letters = _t(spark, data_dir, "dead_letters")
+    tables = IngestTables(table_path(data_dir, "event_log"), session.new_folder(spark, "replay"))
+    own = ("dead-letters", 0)
+    found = ingest.replay_letters(letters, tables.event_table(spark, own))
+    write_batch(found, f"{tables.root}/letters", *own)
+    found = read_batch(spark, f"{tables.root}/letters", found.schema, *own)
+    inserted = found.where("outcome = 'INSERTED'").withColumn("message_key", F.lit(None).cast("string"))
+    write_batch(inserted.select(*EVENT_COLUMNS), f"{tables.root}/events", *own)
+    dead = letters.join(found.where("outcome = 'DEAD'").select("letter_id"), "letter_id", "left_semi")
+    write_batch(dead, f"{tables.root}/still_dead", *own)
+    return found.drop("ingested_at")
+
+
 def ingest_hourly_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = ingest.mark_outcomes(_t(spark, data_dir, "event_messages"), _t(spark, data_dir, "event_log"))
     return ingest.hourly_accounting(outcomes)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -26,7 +27,7 @@ def write_batch(rows: DataFrame, table: str, stream: str, batch_id: int) -> None
     rows.write.mode("overwrite").parquet(f"{table}/stream={stream}/batch={batch_id}")
 
 
-def read_batch(spark: SparkSession, table: str, schema: str, stream: str, batch_id: int) -> DataFrame:
+def read_batch(spark: SparkSession, table: str, schema: str | StructType, stream: str, batch_id: int) -> DataFrame:
     """One batch's part of ``table``."""
     return spark.read.schema(schema).parquet(f"{table}/stream={stream}/batch={batch_id}")
 

@@ -18,6 +18,7 @@ SCHEMAS = {
     "event_messages": MESSAGE_SCHEMA,
     "check_messages": MESSAGE_SCHEMA,
     "incident_messages": MESSAGE_SCHEMA,
+    "dead_letters": "letter_id string, raw_json string, error_message string, ingested_at timestamp",
     "count_snapshots": "table_name string, observed_at timestamp, row_count bigint",
     "incident_store": (
         "incident_id string, severity string, status string, detected_at timestamp, "

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.common import instant
 from vigil.operators.ingest import dead_letters, inserted_events, mark_outcomes, parse_events, validate_events
-from vigil.sources.batches import read_batches, start_batches, stream_id, write_batch
+from vigil.sources.batches import read_batch, read_batches, start_batches, stream_id, write_batch
 from vigil.sources.tables import SCHEMAS
 
 DEAD_LETTER_SCHEMA = (
@@ -74,7 +74,7 @@ def ingest_batch(
         # Written, so that the JSON is parsed once and a lost executor costs little.
         folder = f"{tables.root}/{next(steps)}"
         write_batch(df, folder, *own)
-        return spark.read.schema(df.schema).parquet(f"{folder}/stream={stream}/batch={batch_id}")
+        return read_batch(spark, folder, df.schema, *own)
 
     outcomes = mark_outcomes(
         messages,
@@ -84,7 +84,7 @@ def ingest_batch(
         materialize=as_table,
     )
     write_batch(outcomes, f"{tables.root}/outcomes", *own)
-    outcomes = spark.read.schema(outcomes.schema).parquet(f"{tables.root}/outcomes/stream={stream}/batch={batch_id}")
+    outcomes = read_batch(spark, f"{tables.root}/outcomes", outcomes.schema, *own)
     if claim_keys:
         claims = outcomes.filter((F.col("outcome") == "skipped") & F.col("msg_key").isNotNull())
         write_batch(claims.select("msg_key"), f"{tables.root}/claimed_keys", *own)
