@@ -28,6 +28,7 @@ from vigil.operators import (
     lineage,
     metrics,
     outages,
+    partitions,
     quality,
     sketches,
     store,
@@ -396,6 +397,30 @@ def value_distribution_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks
 
 
+def missing_partition_checks(
+    spark: SparkSession, data_dir: str, metric_tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Days for which a monitored table has no data; these are published as checks.
+
+    ``metric_tables`` names the stored metric tables to check. Without it, the metrics are
+    computed from the event table in their place.
+    """
+    events = _t(spark, data_dir, "event_log").withColumn("event_date", metrics.event_date())
+    stored = metric_tables or {
+        "analytics_daily_revenue": metrics.daily_revenue(events),
+        "analytics_user_funnel": metrics.user_funnel(events),
+        "analytics_user_retention": metrics.user_retention(events),
+    }
+    keyed = {name: (rows, "cohort_date" if "cohort_date" in rows.columns else "date") for name, rows in stored.items()}
+    root = session.new_folder(spark, "partitions")
+    found = partitions.partition_checks(
+        {RAW_EVENTS_TABLE: (events, "event_date")} | keyed, HISTORY_FIRST.date(), MONITOR_AS_OF.date())
+    snapshots.write(found, f"{root}/checks")
+    checks = snapshots.read(spark, f"{root}/checks")
+    write_messages(quality.alert_messages(partitions.partition_alerts(checks)), f"{root}/checks_topic")
+    return checks
+
+
 def quality_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each monitored table was failing a kind of check, from the first failure to the next pass."""
     return outages.quality_outages(incidents.decode_checks(_t(spark, data_dir, "check_messages")))
