@@ -126,6 +126,27 @@ def test_near_copies_match_all_pairs(spark):
     assert [out[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("size", [1, 40, 3_000])
+def test_parity_bits_differ_in_no_more_than_the_sets_do(size):
+    rng = np.random.default_rng(size)
+    pool = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+    for share in (0.1, 0.5, 0.9, 1.0):
+        one, other = (np.unique(pool[rng.random(2 * size) < share]) for _ in range(2))
+        flips = ngram_join.parity_bits(one) ^ ngram_join.parity_bits(other)
+        assert sum(int(f).bit_count() for f in flips.view(np.uint64)) <= len(np.setxor1d(one, other))
+
+
+def test_every_link_passes_the_filter_of_pairs(spark):
+    # Two sets of 140 that share 120 are exactly at the limit of 0.75.
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 1 << 63, 160, dtype=np.uint64)
+    rows = [[name, 140, *map(int, ngram_join.parity_bits(pool[first:first + 140]))]
+            for name, first in (("a", 0), ("b", 20))]
+    table = spark.createDataFrame(rows, "name string, n bigint, " + ", ".join(f"{p} bigint" for p in ngram_join.PARITY))
+    x, y = table.where("name = 'a'").alias("x"), table.where("name = 'b'").alias("y")
+    assert x.join(y, ngram_join.may_link("x", "y")).count() == 1
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     rows = [(None, a), (None, b), (5, b), (7, c), (7, d), (7, d), (3, d), (9, ""), (None, None)]

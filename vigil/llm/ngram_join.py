@@ -16,6 +16,8 @@ shingles is 0.75 or more; a group is what links connect.
    places in both sets still allow the needed overlap, are compared too.
    After that no link between two groups can be missing. Each place knows the
    shingles before it, so a pair is listed for its first shared shingles only.
+   It also carries a row of parity bits of the whole set, which rules out most
+   pairs that overlap much but not enough before they are listed.
 
 Null texts, and texts without words, have an empty set and link with nothing.
 Texts of fewer than five words have one shingle, the whole sequence.
@@ -30,7 +32,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
@@ -47,6 +50,8 @@ HEADS = 12
 LEVEL, MAX_LEVEL = 3, 6
 #: Preceding shingles that each place in a prefix knows.
 BEFORE = 10
+#: 64-bit numbers that hold a set's parity bits.
+PARITY = [f"parity{i}" for i in range(16)]
 GROUP_ROWS = 256
 #: Sizes of the filters for documents (1 MB) and shingles (8 MB).
 DOC_BITS, SHINGLE_BITS = 1 << 23, 1 << 26
@@ -56,7 +61,7 @@ class _WordHashes(dict):
     """64-bit hash per word, remembered for the words to come."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
@@ -114,6 +119,16 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.concatenate([found.get(p, np.zeros(SLOTS // PARTS, np.uint64)) for p in range(PARTS)]).astype(np.int64)
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """A row of bits, each set if an odd number of the shingles falls on it.
+
+    A shingle that two sets share changes both rows alike, so the rows differ
+    in no more bits than there are shingles that only one of the sets has.
+    """
+    counts = np.bincount((found & np.uint64(64 * len(PARITY) - 1)).astype(np.int64), minlength=64 * len(PARITY))
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def needed(n: int) -> int:
     """Least overlap of a set of ``n`` with any set it links with."""
     return -(-NUMERATOR * n // DENOMINATOR)
@@ -134,7 +149,10 @@ def prefix(found: np.ndarray, excess: np.ndarray) -> tuple[int, np.ndarray]:
 
 
 def profiles(docs: DataFrame) -> DataFrame:
-    """Per document its set's size and key; level, heads and prefix once per key and task."""
+    """Per document its set's size and key, and the task that made the row.
+
+    Level, heads, prefix and parity bits follow once per key and task.
+    """
     counts = document_frequencies(docs)
     usual = np.median(counts)
     excess = np.log2(np.maximum(counts - usual - 4 * math.sqrt(usual) - 2, 1)).astype(np.int8)
@@ -143,6 +161,7 @@ def profiles(docs: DataFrame) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        task = TaskContext.get().partitionId()
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows, out = batch.slice(first, 500), []
@@ -150,18 +169,20 @@ def profiles(docs: DataFrame) -> DataFrame:
                     found = shingles(text)
                     key = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
                     if not len(found) or key in seen:
-                        out.append((len(found), key, None, None, None))
+                        out.append((len(found), key, task, None, None, None, None))
                         continue
                     seen.add(key)
                     level, start = prefix(found, shared.value)
-                    out.append((len(found), key, level, found[:HEADS].view(np.int64), start.view(np.int64)))
-                types = [pa.int64(), pa.int64(), pa.int32(), numbers, numbers]
+                    out.append((len(found), key, task, level, found[:HEADS].view(np.int64), start.view(np.int64),
+                                parity_bits(found)))
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), numbers, numbers, numbers]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), *(pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True))],
-                    ["doc_id", "n", "key", "level", "heads", "prefix"])
+                    ["doc_id", "n", "key", "task", "level", "heads", "prefix", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id bigint, n bigint, key bigint, level int, heads array<bigint>, prefix array<bigint>")
+        profile, "doc_id bigint, n bigint, key bigint, task int, level int, heads array<bigint>, "
+                 "prefix array<bigint>, parity array<bigint>")
 
 
 def bit_filter(slots: DataFrame, size: int) -> np.ndarray:
@@ -248,27 +269,41 @@ def near_pivots(profile: DataFrame) -> DataFrame:
     )
 
 
-def shared_places(profile: DataFrame, groups: DataFrame) -> DataFrame:
+def distinct_prefixes(profile: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key``, ``n``, ``level``, its group ``c``, ``prefix`` and parity bits, once per key."""
+    rows = profile.where("prefix is not null")
+    # Only keys that several tasks met are told apart. They are written first: Spark
+    # then knows whether they are few, and if so leaves the prefixes where they are.
+    repeated = keep(rows.groupBy("key").agg(F.min("task").alias("first"), F.max("task").alias("last"))
+                    .where("first < last").select("key", "first"), "repeated-keys")
+    return (
+        rows.join(repeated, "key", "left").where("first is null or task = first")
+        .join(groups, F.col("key") == F.col("node"), "left")
+        .select("key", "n", "level", F.coalesce("component", "key").alias("c"), "prefix",
+                *(F.col("parity")[i].alias(name) for i, name in enumerate(PARITY)))
+    )
+
+
+def shared_places(prefixes: DataFrame) -> DataFrame:
     """Places of prefix shingles that keys of different groups may share.
 
-    Columns: ``key``, ``n``, ``level``, its group ``c``, the place ``at``, the
-    ``token`` there and up to ``BEFORE`` such tokens before it. Most shingles occur
-    in one group only. A filter of fixed size finds the others' places where
-    the prefixes are.
+    Columns: ``key``, ``n``, ``level``, its group ``c``, the parity bits, the
+    place ``at``, the ``token`` there and up to ``BEFORE`` such tokens before it.
+    Most shingles occur in one group only. A filter of fixed size finds the
+    others' places where the prefixes are.
     """
-    prefixes = profile.where("prefix is not null").join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "n", "level", F.coalesce("component", "key").alias("c"), "prefix").dropDuplicates(["key"])
-    prefixes = keep(prefixes, "prefixes")
     mixed = prefixes.select("c", F.explode("prefix").alias("token")).groupBy("token").agg(
         F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    shared = profile.sparkSession.sparkContext.broadcast(
+    shared = prefixes.sparkSession.sparkContext.broadcast(
         bit_filter(mixed.select(F.pmod("token", F.lit(SHINGLE_BITS)).alias("slot")), SHINGLE_BITS))
+    carried = ["key", "n", "level", "c", *PARITY]
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            tokens = batch.column(4).flatten().to_numpy()
-            lengths = batch.column(4).value_lengths().to_numpy()
+            prefix = batch.column("prefix")
+            tokens = prefix.flatten().to_numpy()
+            lengths = prefix.value_lengths().to_numpy()
             row = np.repeat(np.arange(len(batch)), lengths)
             at = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             slot = tokens & (SHINGLE_BITS - 1)
@@ -280,24 +315,34 @@ def shared_places(profile: DataFrame, groups: DataFrame) -> DataFrame:
             ends = np.cumsum(counts)
             back = np.repeat(number - counts - (ends - counts), counts) + np.arange(counts.sum())
             before = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens[back]))
-            rows = batch.select(["key", "n", "level", "c"]).take(pa.array(row))
+            rows = batch.select(carried).take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(at[hit], pa.int32()), pa.array(tokens), before],
-                ["key", "n", "level", "c", "at", "token", "before"])
+                [*carried, "at", "token", "before"])
+
+    return prefixes.mapInArrow(places, "key bigint, n bigint, level int, c bigint, " + "".join(
+        f"{name} bigint, " for name in PARITY) + "at int, token bigint, before array<bigint>")
 
-    return prefixes.mapInArrow(
-        places, "key bigint, n bigint, level int, c bigint, at int, token bigint, before array<bigint>")
+
+def may_link(x: str, y: str) -> Column:
+    """False where sizes or parity bits of two sets show that they can't link.
+
+    Sets link if at most ``(D - N) / (D + N)`` of their sizes' sum lies outside the overlap.
+    """
+    few, many = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
+    differing = sum((F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in PARITY), F.lit(0))
+    return (DENOMINATOR * few >= NUMERATOR * many) & (
+        (DENOMINATOR + NUMERATOR) * differing <= (DENOMINATOR - NUMERATOR) * (few + many))
 
 
 def remaining_pairs(profile: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of keys of different groups that may still link."""
-    held = keep(shared_places(profile, groups), "shared-places")
+    held = keep(shared_places(keep(distinct_prefixes(profile, groups), "prefixes")), "shared-places")
     x, y = held.alias("x"), held.alias("y")
     level = F.least("x.level", "y.level")
     return (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.key") < F.col("y.key"))
-               & (F.col("x.c") != F.col("y.c"))
-               & (DENOMINATOR * F.least("x.n", "y.n") >= NUMERATOR * F.greatest("x.n", "y.n"))
+               & (F.col("x.c") != F.col("y.c")) & may_link("x", "y")
                # The first `level` shared shingles have fewer shared ones before them.
                & (F.size(F.array_intersect("x.before", "y.before")) < level))
         .groupBy(F.col("x.key").alias("pivot"), F.col("y.key").alias("key"))
