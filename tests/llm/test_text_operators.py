@@ -71,6 +71,15 @@ PERSONAL = [
 ]
 
 
+def test_quality_rules_leave_all_columns_as_they_are(spark):
+    names = ["_stats", "_host", "_suspect", "_words", "row", "host", "_symbols"]
+    table = docs(spark, [" ".join(f"word{i}" for i in range(20)), "too short", None]).drop("_stats").withColumns(
+        {name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    kept = quality_rules.kept_documents(table)
+    assert kept.schema == table.schema
+    assert kept.collect() == table.where("doc_id = 0").collect()
+
+
 def test_certain_spans_and_masks(spark):
     found = {r.doc_id: r for r in personal_data.find_spans(docs(spark, PERSONAL)).select(
         "doc_id", personal_data.as_text(F.col("base")).alias("base"), personal_data.as_text(F.col("added")).alias("added")).collect()}

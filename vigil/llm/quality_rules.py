@@ -167,7 +167,8 @@ def kept_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns.
 
     Hosts are judged from the statistics first; the texts are then read once
-    more and filtered in place, joined only with the table of hosts.
+    more and filtered in place, joined only with the table of hosts. The rows
+    travel as one struct, so that their columns may have any names.
     """
     judged = with_statistics(docs.select("source", "text"), F.col("text")).select(
         F.col("source").alias("host"),
@@ -178,9 +179,10 @@ def kept_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
         .select(F.col("host").alias("_host"), F.lit(True).alias("_suspect")),
         "suspect-hosts",
     )
-    marked = with_statistics(docs, F.col("text")).join(
+    rows = docs.select("text", "source", F.struct("*").alias("row"))
+    marked = with_statistics(rows, F.col("text")).join(
         suspects, F.col("source").eqNullSafe(F.col("_host")), "left")
     allowed = F.when(F.col("_suspect"), 0).otherwise(1)
     return marked.where(
         ~base_failed(F.col("_stats"), limits) & (soft_failures(F.col("_stats"), limits) <= allowed)
-    ).select(*docs.columns)
+    ).select("row.*")
