@@ -170,6 +170,13 @@ def test_hard_negatives_match_plain_search(spark, monkeypatch, scale):
     assert sorted(tuple(r) for r in found.collect()) == plain_negatives(rows)
 
 
+def test_copies_of_anchors_are_not_broadcast(spark):
+    rows = [(i, [1.0 * (i % 7), 1.0], i % 2) for i in range(40)]
+    table = ready(spark).createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    plan = hard_negatives.mine(table, F.col("id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fields_hold_several_candidates():
     fields = hard_negatives.Fields(70_000)
     assert fields.count == 3 and fields.kind is np.float64

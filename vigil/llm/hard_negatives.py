@@ -138,7 +138,8 @@ def _search(anchors: DataFrame, ranges: DataFrame, numbers: list[int], fields: F
                 columns = list(zip(*found, strict=True)) or [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return asked.join(ranges, "range").drop("range").mapInArrow(find, schema)
+    # Spark guesses the copies of the anchors to be as small as their file and would broadcast them all.
+    return asked.join(ranges.hint("merge"), "range").drop("range").mapInArrow(find, schema)
 
 
 def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, least: int = 30, most: int = 90,
