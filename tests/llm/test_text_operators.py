@@ -253,6 +253,21 @@ def test_lattice_sums_all_segmentations():
     assert lattice_likelihood.Lattice(weights).score(b"ab") == pytest.approx(math.log10(total))
 
 
+def test_word_cache_stays_small_and_keeps_words_in_use():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "used": 7, "|": 8}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    encoder = packing.WordEncoder(tokenizer.to_str())
+    ids = lambda *numbers: b"".join(n.to_bytes(4, "little") for n in numbers)
+    for first in range(0, 900_000, 50_000):
+        # Words made up for this test, each of which comes once.
+        text = " ".join(map(str, range(first, first + 50_000)))
+        assert encoder.encode(["used|\tused", text, ""]) == [ids(7, 8, 7), ids(0) * 50_000, b""]
+    known = encoder.cache | getattr(encoder, "older", {})
+    assert b"used" in known and len(known) <= 700_000
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_tokens_round_trip_and_pack(spark):
     import tiktoken
