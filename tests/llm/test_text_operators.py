@@ -135,6 +135,27 @@ def test_near_copies_match_all_pairs(spark):
     assert [out[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_what_is_known_of_documents_goes_to_many_tasks():
+    carriers = collections.Counter()
+    for number in [(task << 32) + block for task in range(100) for block in range(4)]:
+        rows = ngram_join.shingle_block(number, [5, None], [ngram_join.shingles("one two three"), ngram_join.shingles("")])
+        (row,) = [r for r in rows.to_pylist() if r["ids"] is not None]
+        assert (row["ids"], row["sizes"]) == ([5, None], [1, 0])
+        carriers[row["part"]] += 1
+    assert max(carriers.values()) <= 8
+
+
+def test_shingle_counts_travel_in_small_rows(spark):
+    texts = made_up_texts()
+    counts = ngram_join.document_frequencies(docs(spark, texts))
+    expected = np.zeros(ngram_join.SLOTS, np.int64)
+    for text in texts:
+        np.add.at(expected, ngram_join._slot(ngram_join.shingles(text)), 1)
+    assert (counts == expected).all()
+    # Spark sends 10,000 rows at a time to a task's Python process.
+    assert 10_000 * 4 * ngram_join.SLOTS // ngram_join.PARTS <= 64e6
+
+
 @pytest.mark.parametrize("block", [1, 1 << 20])
 def test_only_documents_that_share_most_shingles_are_compared(spark, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "SENT_SHINGLES", block)
