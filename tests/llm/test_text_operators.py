@@ -289,6 +289,36 @@ def test_word_cache_stays_small_and_keeps_words_in_use():
     assert b"used" in known and len(known) <= 700_000
 
 
+def test_word_cache_holds_few_rare_words():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    encoder = packing.WordEncoder(tokenizer.to_str())
+    for first in range(0, 900_000, 50_000):
+        # Words made up for this test, each of which comes once.
+        encoder.encode([" ".join(map(str, range(first, first + 50_000)))])
+        assert len(encoder.cache) + len(encoder.older) <= 320_000
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_plain_words_are_encoded_without_preparing_text():
+    from tokenizers import Tokenizer
+
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    plain = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
+    plain.encode_special_tokens = True
+    prepared, add = [], encoder._add
+    encoder._add = lambda words: (prepared.extend(words), add(words))
+    # Made up for the test: letters with separate accents, foreign letters, apostrophes and control characters.
+    texts = ["River, river RIVER... Über élan|", "don't J\u030cA 'S's a\u0338 =\u0338 \u0130I \u03a3\u03c3 a\xa0b x\x1cy 12 \u65e5\u672c",
+             "", " <|endoftext|> ,' \t"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert b"don't" in prepared and not set(prepared) & set(texts[0].encode().split())
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_tokens_round_trip_and_pack(spark):
     import tiktoken
